@@ -53,3 +53,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable with the shared checkpoint root."""
     checkpoint_root(spark)
+
+
+def ship_code() -> None:
+    """Send lotdesk's Python functions to workers by value.
+
+    Only the Arrow/pandas steps (page parsing, crawl walks) run Python on
+    executors; registering the package with PySpark's pickler lets them run
+    where lotdesk is not installed, without copying files around.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules["lotdesk"])
