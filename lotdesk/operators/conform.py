@@ -24,11 +24,11 @@ from lotdesk.operators.snapshots import header_problems, latest_snapshot_files,
 log = logging.getLogger(__name__)
 
 
-def _finish(df: DataFrame, as_of: dt.date) -> DataFrame:
-    return df.withColumn("days_until_submission", days_until("deadline", as_of)).select(*LISTING_COLUMNS)
+def _finish(df: DataFrame, as_of: dt.date, carry: tuple[str, ...]) -> DataFrame:
+    return df.withColumn("days_until_submission", days_until("deadline", as_of)).select(*LISTING_COLUMNS, *carry)
 
 
-def conform_ibbi(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def conform_ibbi(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Liquidation notices: the CIN is the id, the debtor the organisation; no location, EMD or category."""
     return _finish(
         raw.select(
@@ -40,12 +40,14 @@ def conform_ibbi(raw: DataFrame, as_of: dt.date) -> DataFrame:
             F.lit(PLACEHOLDER).alias("emd"),
             F.lit(PLACEHOLDER).alias("category"),
             F.lit(IBBI.source_label).alias("source"),
+            *carry,
         ),
         as_of,
+        carry,
     )
 
 
-def conform_albion(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def conform_albion(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bank property cards: the auction date stands in for the deadline; category is the heading's first word."""
     return _finish(
         raw.select(
@@ -57,12 +59,14 @@ def conform_albion(raw: DataFrame, as_of: dt.date) -> DataFrame:
             F.lit(PLACEHOLDER).alias("emd"),
             first_word("heading").alias("category"),
             F.lit(ALBION.source_label).alias("source"),
+            *carry,
         ),
         as_of,
+        carry,
     )
 
 
-def conform_bank_e(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def conform_bank_e(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bank e-auction table: the category sits in unnamed column 13."""
     return _finish(
         raw.select(
@@ -74,12 +78,14 @@ def conform_bank_e(raw: DataFrame, as_of: dt.date) -> DataFrame:
             "emd",
             F.col("c13").alias("category"),
             F.lit(BANK_E.source_label).alias("source"),
+            *carry,
         ),
         as_of,
+        carry,
     )
 
 
-def conform_web3(raw: DataFrame, as_of: dt.date) -> DataFrame:
+def conform_web3(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Government e-auctions: shorten the organisation chain, take the state as location, fill nulls with ``-``."""
     organisation = organisation_prefix("organisation_chain")
     filled = [
@@ -91,8 +97,9 @@ def conform_web3(raw: DataFrame, as_of: dt.date) -> DataFrame:
         F.coalesce(F.col("emd_amount"), F.lit(PLACEHOLDER)).alias("emd"),
         F.coalesce(F.col("product_category"), F.lit(PLACEHOLDER)).alias("category"),
         F.lit(WEB3.source_label).alias("source"),
+        *carry,
     ]
-    return _finish(raw.select(*filled), as_of)
+    return _finish(raw.select(*filled), as_of, carry)
 
 
 CONFORM = {
@@ -103,8 +110,9 @@ CONFORM = {
 }
 
 
-def conform(feed: Feed, raw: DataFrame, as_of: dt.date) -> DataFrame:
-    return CONFORM[feed.name](raw, as_of)
+def conform(feed: Feed, raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Conform a feed's raw rows; ``carry`` names raw columns to keep after the nine listing columns."""
+    return CONFORM[feed.name](raw, as_of, carry)
 
 
 def empty_listings(spark: SparkSession) -> DataFrame:

@@ -31,17 +31,25 @@ def build_session(master: str | None = None, app_name: str = "lotdesk", conf: di
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage or keep streaming state write below it, so it must be a
-    location every executor and the driver can reach (HDFS, object store, NFS).
+    Jobs that cut lineage or keep streaming state write below it, so on a
+    cluster it must be a location every executor and the driver can reach
+    (HDFS, object store, NFS); an unset value is an error there. Only a local
+    session without the setting gets a fresh folder of its own.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = spark.sparkContext._jsc.sc().getCheckpointDir()
+        current = sc._jsc.sc().getCheckpointDir()
         if current.isDefined():
-            return current.get()
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
-    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
-        spark.sparkContext.setCheckpointDir(root)
+            return current.get().rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="lotdesk-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc._jsc.sc().getCheckpointDir().isDefined():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
