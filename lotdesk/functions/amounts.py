@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotdesk.functions.text import BLANK_CLASS, strip_blanks
+from lotdesk.functions.sqltext import lit
+from lotdesk.functions.text import BLANK_CLASS, strip_blanks_sql
 
 AMOUNT_TYPE = "decimal(20,2)"
 _WORK_TYPE = "decimal(38,10)"
@@ -25,15 +26,21 @@ _GROUPED = r"^[0-9][0-9,]*(?:\.[0-9]{1,2})?$"
 _SCALED = rf"(?iU)^([0-9]+(?:\.[0-9]+)?){BLANK_CLASS}+(lakh|cr)$"
 
 
-def parse_amount(c: Column | str) -> Column:
-    """Parse one money text to ``decimal(20,2)``; null when it follows neither form."""
-    c = F.col(c) if isinstance(c, str) else c
-    body = F.regexp_replace(strip_blanks(c), _PREFIX, "")
-    grouped = F.when(
-        body.rlike(_GROUPED) & ~body.contains(",,"),
-        F.regexp_replace(body, ",", "").try_cast(_WORK_TYPE),
+def amount_sql(c: str) -> str:
+    body = f"regexp_replace({strip_blanks_sql(c)}, {lit(_PREFIX)}, '')"
+    grouped = (
+        f"CASE WHEN {body} RLIKE {lit(_GROUPED)} AND NOT contains({body}, ',,') "
+        f"THEN try_cast(replace({body}, ',', '') AS {_WORK_TYPE}) END"
+    )
+    number = f"try_cast(regexp_extract({body}, {lit(_SCALED)}, 1) AS {_WORK_TYPE})"
+    unit = f"lower(regexp_extract({body}, {lit(_SCALED)}, 2))"
+    scaled = (
+        f"CASE WHEN {body} RLIKE {lit(_SCALED)} "
+        f"THEN {number} * CASE WHEN {unit} = 'lakh' THEN {LAKH} ELSE {CRORE} END END"
     )
-    number = F.regexp_extract(body, _SCALED, 1).try_cast(_WORK_TYPE)
-    unit = F.lower(F.regexp_extract(body, _SCALED, 2))
-    scaled = F.when(body.rlike(_SCALED), number * F.when(unit == "lakh", LAKH).otherwise(CRORE))
-    return F.coalesce(grouped, scaled).try_cast(AMOUNT_TYPE)
+    return f"try_cast(coalesce({grouped}, {scaled}) AS {AMOUNT_TYPE})"
+
+
+def parse_amount(c: str) -> Column:
+    """Parse one money text to ``decimal(20,2)``; null when it follows neither form."""
+    return F.expr(amount_sql(c))

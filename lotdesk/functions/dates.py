@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotdesk.functions.sqltext import date_lit, ident, lit
+
 
 @dataclass(frozen=True)
 class DateFormat:
@@ -41,25 +43,35 @@ DATE_FORMATS = {
 }
 
 
-def _normalized(c: Column, fmt: DateFormat) -> Column:
-    return F.when(c.rlike(fmt.shape), F.regexp_replace(c, " +", " "))
+def _normalized_sql(c: str, fmt: DateFormat) -> str:
+    c = ident(c)
+    return f"CASE WHEN {c} RLIKE {lit(fmt.shape)} THEN regexp_replace({c}, ' +', ' ') END"
 
 
-def parse_deadline_date(c: Column | str, fmt_name: str) -> Column:
-    """Parse a deadline text to a DATE (the date part when the format has a time)."""
-    c = F.col(c) if isinstance(c, str) else c
+def deadline_date_sql(c: str, fmt_name: str) -> str:
     fmt = DATE_FORMATS[fmt_name]
-    return F.try_to_date(_normalized(c, fmt), fmt.pattern)
+    return f"try_to_date({_normalized_sql(c, fmt)}, {lit(fmt.pattern)})"
 
 
-def parse_deadline_timestamp(c: Column | str, fmt_name: str) -> Column:
-    """Parse a deadline text to a TIMESTAMP; midnight when the format has no time."""
-    c = F.col(c) if isinstance(c, str) else c
+def deadline_timestamp_sql(c: str, fmt_name: str) -> str:
     fmt = DATE_FORMATS[fmt_name]
-    return F.try_to_timestamp(_normalized(c, fmt), F.lit(fmt.pattern))
+    return f"try_to_timestamp({_normalized_sql(c, fmt)}, {lit(fmt.pattern)})"
+
+
+def days_until_sql(c: str, as_of: dt.date) -> str:
+    return f"CAST(datediff({ident(c)}, {date_lit(as_of)}) AS INT)"
+
+
+def parse_deadline_date(c: str, fmt_name: str) -> Column:
+    """Parse a deadline text to a DATE (the date part when the format has a time)."""
+    return F.expr(deadline_date_sql(c, fmt_name))
+
+
+def parse_deadline_timestamp(c: str, fmt_name: str) -> Column:
+    """Parse a deadline text to a TIMESTAMP; midnight when the format has no time."""
+    return F.expr(deadline_timestamp_sql(c, fmt_name))
 
 
-def days_until(c: Column | str, as_of: dt.date) -> Column:
+def days_until(c: str, as_of: dt.date) -> Column:
     """Whole calendar days from ``as_of`` to the date; negative when past, null for null."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.datediff(c, F.lit(as_of)).cast("int")
+    return F.expr(days_until_sql(c, as_of))

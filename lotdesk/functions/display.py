@@ -5,31 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotdesk.functions.sqltext import ident
+
 PLACEHOLDER = "-"
 DISPLAY_DATE_PATTERN = "dd-MM-yyyy"
 
 
-def coerce_days(c: Column | str) -> Column:
+def coerce_days(c: str) -> Column:
     """Day text to int: ``3`` and ``3.0`` give 3; ``-`` and other text give null."""
-    c = F.col(c) if isinstance(c, str) else c
-    return c.try_cast("double").try_cast("int")
-
-
-def display_deadline(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(F.date_format(c, DISPLAY_DATE_PATTERN), F.lit(PLACEHOLDER))
-
-
-def display_days(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.cast("string"), F.lit(PLACEHOLDER))
+    return F.expr(f"try_cast(try_cast({ident(c)} AS DOUBLE) AS INT)")
 
 
 def to_display(listings: DataFrame) -> DataFrame:
     """Deadline as ``DD-MM-YYYY`` and days as text; a null deadline or day count becomes ``-``."""
     return listings.withColumns(
         {
-            "deadline": display_deadline("deadline"),
-            "days_until_submission": display_days("days_until_submission"),
+            "deadline": F.expr(f"coalesce(date_format(deadline, '{DISPLAY_DATE_PATTERN}'), '{PLACEHOLDER}')"),
+            "days_until_submission": F.expr(f"coalesce(CAST(days_until_submission AS STRING), '{PLACEHOLDER}')"),
         }
     )

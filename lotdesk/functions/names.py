@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotdesk.functions.sqltext import ident, lit
 
-def file_name(path: Column | str) -> Column:
+
+def file_name_sql(path: str) -> str:
+    return f"substring_index({ident(path)}, '/', -1)"
+
+
+def snapshot_date_sql(path: str) -> str:
+    digits = f"regexp_extract({file_name_sql(path)}, {lit(r'([0-9]{8})\.[^.]+$')}, 1)"
+    return f"try_to_date(nullif({digits}, ''), 'yyyyMMdd')"
+
+
+def file_name(path: str) -> Column:
     """The part of a path after the last slash."""
-    path = F.col(path) if isinstance(path, str) else path
-    return F.substring_index(path, "/", -1)
+    return F.expr(file_name_sql(path))
 
 
-def folder_of(path: Column | str) -> Column:
+def folder_of(path: str) -> Column:
     """The part of a path before the last slash (empty for a bare name)."""
-    path = F.col(path) if isinstance(path, str) else path
-    return F.regexp_extract(path, r"^(.*)/[^/]*$", 1)
+    return F.expr(f"regexp_extract({ident(path)}, {lit(r'^(.*)/[^/]*$')}, 1)")
 
 
-def snapshot_date_of(path: Column | str) -> Column:
+def snapshot_date_of(path: str) -> Column:
     """The YYYYMMDD stamp just before the extension of the file name, as a DATE.
 
     Null when the name carries no such stamp or the digits are no valid date.
     """
-    digits = F.regexp_extract(file_name(path), r"([0-9]{8})\.[^.]+$", 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
-
-
-def feed_snapshot_date(path: Column | str, prefix: str, ext: str) -> Column:
-    """Snapshot date when the file name is exactly ``<prefix>YYYYMMDD<ext>`` (case-sensitive)."""
-    regex = "^" + prefix.replace(".", r"\.") + r"([0-9]{8})" + ext.replace(".", r"\.") + "$"
-    digits = F.regexp_extract(file_name(path), regex, 1)
-    return F.try_to_date(F.nullif(digits, F.lit("")), "yyyyMMdd")
+    return F.expr(snapshot_date_sql(path))

@@ -3,6 +3,9 @@
 "Blank" follows Python's notion of whitespace (``str.split`` / ``str.strip``):
 Unicode white space plus the ASCII separators U+001C..U+001F. Java's ``(?U)\\s``
 covers the former; the latter are added explicitly.
+
+Each function has a ``*_sql`` form returning Spark SQL text over a column name
+or expression, and a Column form built from it.
 """
 
 from __future__ import annotations
@@ -10,42 +13,64 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lotdesk.functions.sqltext import ident, lit
+
 # One blank character, for use inside a regular expression.
 BLANK_CLASS = r"[\s\x1c-\x1f]"
 NON_BLANK_CLASS = r"[^\s\x1c-\x1f]"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def strip_blanks_sql(c: str) -> str:
+    return f"regexp_replace({ident(c)}, {lit(rf'(?U)^{BLANK_CLASS}+|{BLANK_CLASS}+$')}, '')"
+
+
+def collapse_blanks_sql(c: str) -> str:
+    return f"regexp_replace({ident(c)}, {lit(rf'(?U){BLANK_CLASS}+')}, ' ')"
+
+
+def name_key_sql(c: str) -> str:
+    return f"lower({collapse_blanks_sql(strip_blanks_sql(c))})"
+
+
+def first_word_sql(c: str) -> str:
+    return f"nullif(regexp_extract({ident(c)}, {lit(rf'(?U)({NON_BLANK_CLASS}+)')}, 1), '')"
+
+
+def organisation_prefix_sql(c: str) -> str:
+    return f"substring_index({ident(c)}, '|', 3)"
+
+
+def extract_state_sql(c: str) -> str:
+    c = ident(c)
+    inner = f"regexp_extract({c}, {lit('Govt of ([^|]*)')}, 1)"
+    return f"CASE WHEN contains({c}, 'Govt of ') THEN {strip_blanks_sql(inner)} END"
 
 
-def strip_blanks(c: Column | str) -> Column:
+def strip_blanks(c: str) -> Column:
     """Remove blanks at both ends; null stays null."""
-    return F.regexp_replace(_col(c), rf"(?U)^{BLANK_CLASS}+|{BLANK_CLASS}+$", "")
+    return F.expr(strip_blanks_sql(c))
 
 
-def collapse_blanks(c: Column | str) -> Column:
+def collapse_blanks(c: str) -> Column:
     """Replace every run of blanks with one space."""
-    return F.regexp_replace(_col(c), rf"(?U){BLANK_CLASS}+", " ")
+    return F.expr(collapse_blanks_sql(c))
 
 
-def name_key(c: Column | str) -> Column:
+def name_key(c: str) -> Column:
     """Case- and spacing-insensitive key: trimmed, inner runs made one space, lower-cased."""
-    return F.lower(collapse_blanks(strip_blanks(c)))
+    return F.expr(name_key_sql(c))
 
 
-def first_word(c: Column | str) -> Column:
+def first_word(c: str) -> Column:
     """First run of non-blank characters; null when the text is null or all blank."""
-    word = F.regexp_extract(_col(c), rf"(?U)({NON_BLANK_CLASS}+)", 1)
-    return F.nullif(word, F.lit(""))
+    return F.expr(first_word_sql(c))
 
 
-def organisation_prefix(c: Column | str) -> Column:
+def organisation_prefix(c: str) -> Column:
     """First three pieces of a chain split on a single pipe, rejoined: ``A||B||C`` -> ``A||B``."""
-    return F.substring_index(_col(c), "|", 3)
+    return F.expr(organisation_prefix_sql(c))
 
 
-def extract_state(c: Column | str) -> Column:
+def extract_state(c: str) -> Column:
     """Stripped text after the first ``Govt of `` up to the next pipe; null when absent."""
-    c = _col(c)
-    return F.when(c.contains("Govt of "), strip_blanks(F.regexp_extract(c, r"Govt of ([^|]*)", 1)))
+    return F.expr(extract_state_sql(c))

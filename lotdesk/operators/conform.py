@@ -15,33 +15,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotdesk.feeds import ALBION, BANK_E, FEEDS, IBBI, LISTING_COLUMNS, LISTING_SCHEMA, WEB3, Feed
-from lotdesk.functions.dates import days_until, parse_deadline_date
+from lotdesk.functions.dates import days_until_sql, deadline_date_sql
 from lotdesk.functions.display import PLACEHOLDER
 from lotdesk.functions.names import snapshot_date_of
-from lotdesk.functions.text import extract_state, first_word, organisation_prefix
+from lotdesk.functions.sqltext import lit
+from lotdesk.functions.text import extract_state_sql, first_word_sql, organisation_prefix_sql
 from lotdesk.operators.snapshots import header_problems, latest_snapshot_files, snapshot_files
 
 log = logging.getLogger(__name__)
 
 
-def _finish(df: DataFrame, as_of: dt.date, carry: tuple[str, ...]) -> DataFrame:
-    return df.withColumn("days_until_submission", days_until("deadline", as_of)).select(*LISTING_COLUMNS, *carry)
+def _conform(raw: DataFrame, exprs: dict[str, str], as_of: dt.date, carry: tuple[str, ...]) -> DataFrame:
+    """One projection: the eight conformed columns as SQL, then days left, then carried columns."""
+    first = raw.selectExpr(*[f"{sql} AS {name}" for name, sql in exprs.items()], *carry)
+    return first.selectExpr(
+        *LISTING_COLUMNS[:-1], f"{days_until_sql('deadline', as_of)} AS days_until_submission", *carry
+    )
 
 
 def conform_ibbi(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Liquidation notices: the CIN is the id, the debtor the organisation; no location, EMD or category."""
-    return _finish(
-        raw.select(
-            F.col("cin_no").alias("auction_id"),
-            F.col("name_of_corporate_debtor").alias("organisation"),
-            F.lit(PLACEHOLDER).alias("location"),
-            parse_deadline_date("last_date_of_submission", IBBI.deadline_format).alias("deadline"),
-            "reserve_price",
-            F.lit(PLACEHOLDER).alias("emd"),
-            F.lit(PLACEHOLDER).alias("category"),
-            F.lit(IBBI.source_label).alias("source"),
-            *carry,
-        ),
+    return _conform(
+        raw,
+        {
+            "auction_id": "cin_no",
+            "organisation": "name_of_corporate_debtor",
+            "location": lit(PLACEHOLDER),
+            "deadline": deadline_date_sql("last_date_of_submission", IBBI.deadline_format),
+            "reserve_price": "reserve_price",
+            "emd": lit(PLACEHOLDER),
+            "category": lit(PLACEHOLDER),
+            "source": lit(IBBI.source_label),
+        },
         as_of,
         carry,
     )
@@ -49,18 +54,18 @@ def conform_ibbi(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) ->
 
 def conform_albion(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bank property cards: the auction date stands in for the deadline; category is the heading's first word."""
-    return _finish(
-        raw.select(
-            "auction_id",
-            F.col("bank_name").alias("organisation"),
-            "location",
-            parse_deadline_date("auction_date", ALBION.deadline_format).alias("deadline"),
-            "reserve_price",
-            F.lit(PLACEHOLDER).alias("emd"),
-            first_word("heading").alias("category"),
-            F.lit(ALBION.source_label).alias("source"),
-            *carry,
-        ),
+    return _conform(
+        raw,
+        {
+            "auction_id": "auction_id",
+            "organisation": "bank_name",
+            "location": "location",
+            "deadline": deadline_date_sql("auction_date", ALBION.deadline_format),
+            "reserve_price": "reserve_price",
+            "emd": lit(PLACEHOLDER),
+            "category": first_word_sql("heading"),
+            "source": lit(ALBION.source_label),
+        },
         as_of,
         carry,
     )
@@ -68,18 +73,18 @@ def conform_albion(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ())
 
 def conform_bank_e(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Bank e-auction table: the category sits in unnamed column 13."""
-    return _finish(
-        raw.select(
-            "auction_id",
-            F.col("bank_organisation_name").alias("organisation"),
-            F.col("city_district").alias("location"),
-            parse_deadline_date("sealed_bid_submission_last_date", BANK_E.deadline_format).alias("deadline"),
-            "reserve_price",
-            "emd",
-            F.col("c13").alias("category"),
-            F.lit(BANK_E.source_label).alias("source"),
-            *carry,
-        ),
+    return _conform(
+        raw,
+        {
+            "auction_id": "auction_id",
+            "organisation": "bank_organisation_name",
+            "location": "city_district",
+            "deadline": deadline_date_sql("sealed_bid_submission_last_date", BANK_E.deadline_format),
+            "reserve_price": "reserve_price",
+            "emd": "emd",
+            "category": "c13",
+            "source": lit(BANK_E.source_label),
+        },
         as_of,
         carry,
     )
@@ -87,19 +92,23 @@ def conform_bank_e(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ())
 
 def conform_web3(raw: DataFrame, as_of: dt.date, carry: tuple[str, ...] = ()) -> DataFrame:
     """Government e-auctions: shorten the organisation chain, take the state as location, fill nulls with ``-``."""
-    organisation = organisation_prefix("organisation_chain")
-    filled = [
-        F.coalesce(F.col("auction_id"), F.lit(PLACEHOLDER)).alias("auction_id"),
-        F.coalesce(organisation, F.lit(PLACEHOLDER)).alias("organisation"),
-        F.coalesce(extract_state(organisation), F.lit(PLACEHOLDER)).alias("location"),
-        parse_deadline_date("submission_end_date", WEB3.deadline_format).alias("deadline"),
-        F.coalesce(F.col("starting_price"), F.lit(PLACEHOLDER)).alias("reserve_price"),
-        F.coalesce(F.col("emd_amount"), F.lit(PLACEHOLDER)).alias("emd"),
-        F.coalesce(F.col("product_category"), F.lit(PLACEHOLDER)).alias("category"),
-        F.lit(WEB3.source_label).alias("source"),
-        *carry,
-    ]
-    return _finish(raw.select(*filled), as_of, carry)
+    organisation = organisation_prefix_sql("organisation_chain")
+    dash = lit(PLACEHOLDER)
+    return _conform(
+        raw,
+        {
+            "auction_id": f"coalesce(auction_id, {dash})",
+            "organisation": f"coalesce({organisation}, {dash})",
+            "location": f"coalesce({extract_state_sql(organisation)}, {dash})",
+            "deadline": deadline_date_sql("submission_end_date", WEB3.deadline_format),
+            "reserve_price": f"coalesce(starting_price, {dash})",
+            "emd": f"coalesce(emd_amount, {dash})",
+            "category": f"coalesce(product_category, {dash})",
+            "source": lit(WEB3.source_label),
+        },
+        as_of,
+        carry,
+    )
 
 
 CONFORM = {

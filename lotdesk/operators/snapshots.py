@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotdesk.feeds import FEEDS
-from lotdesk.functions.names import file_name
+from lotdesk.functions.names import file_name_sql
+from lotdesk.functions.sqltext import lit
 
 
 # One landed feed file name: <feed>_auctions_YYYYMMDD.<ext>, case-sensitive.
 _FEED_FILE = "^(" + "|".join(f.name for f in FEEDS) + r")_auctions_([0-9]{8})(\.[a-z]+)$"
 
 
-def _lookup(values: dict) -> Column:
-    return F.create_map(*[F.lit(x) for kv in values.items() for x in kv])
+def _sql_map(values: dict) -> str:
+    return "map(" + ", ".join(f"{k}, {v}" for k, v in values.items()) + ")"
 
 
 def classify_files(landed: DataFrame) -> DataFrame:
@@ -31,12 +32,16 @@ def classify_files(landed: DataFrame) -> DataFrame:
     valid date; partial downloads, notes, combined outputs and undated names are
     not feed files.
     """
-    name = file_name("file_path")
-    prefix = F.regexp_extract(name, _FEED_FILE, 1)
-    ext = F.regexp_extract(name, _FEED_FILE, 3)
-    date = F.try_to_date(F.nullif(F.regexp_extract(name, _FEED_FILE, 2), F.lit("")), "yyyyMMdd")
-    ok = (ext == F.element_at(_lookup({f.name: f.file_ext for f in FEEDS}), prefix)) & date.isNotNull()
-    return landed.select("*", F.when(ok, prefix).alias("feed"), F.when(ok, date).alias("snapshot_date"))
+    name = file_name_sql("file_path")
+    regex = lit(_FEED_FILE)
+    prefix = f"regexp_extract({name}, {regex}, 1)"
+    ext = f"regexp_extract({name}, {regex}, 3)"
+    date = f"try_to_date(nullif(regexp_extract({name}, {regex}, 2), ''), 'yyyyMMdd')"
+    exts = _sql_map({lit(f.name): lit(f.file_ext) for f in FEEDS})
+    ok = f"({ext} = try_element_at({exts}, {prefix}) AND {date} IS NOT NULL)"
+    return landed.selectExpr(
+        "*", f"CASE WHEN {ok} THEN {prefix} END AS feed", f"CASE WHEN {ok} THEN {date} END AS snapshot_date"
+    )
 
 
 def snapshot_files(landed: DataFrame) -> DataFrame:
@@ -94,24 +99,21 @@ def header_problems(files: DataFrame) -> DataFrame:
     ``missing column: <name>`` naming the first absent name, or ``too few header
     fields``. Headers are split on tab for ibbi and on comma otherwise.
     """
-    feed = F.col("feed")
-    fields = F.when(feed == "ibbi", F.split("header", "\t")).otherwise(F.split("header", ","))
-    needed = F.element_at(
-        F.create_map(*[x for f in FEEDS for x in (F.lit(f.name), F.array(*map(F.lit, f.needed_headers)))]),
-        feed,
-    )
-    min_fields = F.element_at(_lookup({f.name: f.min_header_fields for f in FEEDS}), feed)
-    missing = F.filter(needed, lambda n: ~F.array_contains(fields, n))
-    empty = F.col("header").isNull() | (F.col("header") == "")
-    problem = (
-        F.when(empty, F.lit("empty header"))
-        .when(F.size(missing) > 0, F.concat(F.lit("missing column: "), F.get(missing, 0)))
-        .when(F.size(fields) < min_fields, F.lit("too few header fields"))
-    )
-    return files.select(
+    needed = _sql_map({lit(f.name): "array(" + ", ".join(map(lit, f.needed_headers)) + ")" for f in FEEDS})
+    min_fields = _sql_map({lit(f.name): str(f.min_header_fields) for f in FEEDS})
+    helpers = files.selectExpr(
         "*",
-        F.when(empty, F.array().cast("array<string>")).otherwise(missing).alias("missing"),
-        problem.alias("problem"),
+        f"CASE WHEN feed = 'ibbi' THEN split(header, {lit(chr(9))}) ELSE split(header, ',') END AS _fields",
+        f"try_element_at({needed}, feed) AS _needed",
+        f"try_element_at({min_fields}, feed) AS _min_fields",
+        "(header IS NULL OR header = '') AS _empty",
+    ).selectExpr("*", "filter(_needed, n -> NOT array_contains(_fields, n)) AS _missing")
+    return helpers.selectExpr(
+        *[f"`{c}`" for c in files.columns],
+        "CASE WHEN _empty THEN CAST(array() AS ARRAY<STRING>) ELSE _missing END AS missing",
+        "CASE WHEN _empty THEN 'empty header' "
+        "WHEN size(_missing) > 0 THEN concat('missing column: ', get(_missing, 0)) "
+        "WHEN size(_fields) < _min_fields THEN 'too few header fields' END AS problem",
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,18 @@ from pyspark.sql import functions as F
 from lotdesk.feeds import BANK_E, DEFAULT_AS_OF, FEEDS
 from lotdesk.functions.names import snapshot_date_of
 from lotdesk.operators import history, quality
+from lotdesk.session import ensure_checkpoint_dir
 from lotdesk.sources import tables
 
 
 def _days(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    return history.id_days(history.feed_history(tables.all_feed_rows(spark, data_dir), as_of))
+    """The (feed, day, id) reduction, checkpointed: every report reads it from several branches.
+
+    It holds five narrow columns per distinct listing-day, so storing it once is
+    cheaper than rescanning and re-aggregating the raw rows for each branch.
+    """
+    ensure_checkpoint_dir(spark)
+    return history.id_days(history.feed_history(tables.all_feed_rows(spark, data_dir), as_of)).checkpoint(eager=True)
 
 
 def listing_history(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -52,31 +60,22 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, as_of: dt.dat
 def snapshot_diff_latest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per feed, ids added, removed, kept and changed between its two newest snapshots.
 
-    The two days are found from the id-day table; only their files are then read
-    in full (an ``IN`` filter on ``file_path`` that reaches the Parquet scan).
+    The two days come from the id-day table; their files (two days' worth of
+    paths, found in one job over the ``file_path`` column) are then pushed into
+    the record scans as an ``IN`` filter.
     """
     rows = tables.all_feed_rows(spark, data_dir)
     pair = history.snapshot_pair(_days(spark, data_dir, as_of))
-    wanted = {(r.feed, d) for r in pair.collect() for d in (r.latest, r.previous)}
-    frames = []
-    for f in FEEDS:
-        days = sorted(d for feed, d in wanted if feed == f.name)
-        if not days:
-            continue
-        paths = [
-            r.file_path
-            for r in rows[f.name]
-            .select("file_path")
-            .distinct()
-            .where(snapshot_date_of("file_path").isin(days))
-            .collect()
-        ]
-        frames.append(rows[f.name].where(F.col("file_path").isin(paths)))
-        rows[f.name] = frames[-1]
-    for f in FEEDS:
-        if not any(feed == f.name for feed, _ in wanted):
-            rows[f.name] = rows[f.name].limit(0)
-    records = history.feed_history(rows, as_of, with_deadline=False, with_digest=True)
+    days = pair.select("feed", F.explode(F.array("latest", "previous")).alias("snapshot_date"))
+    files = reduce(
+        DataFrame.unionByName,
+        [rows[f.name].select(F.lit(f.name).alias("feed"), "file_path").distinct() for f in FEEDS],
+    ).withColumn("snapshot_date", snapshot_date_of("file_path"))
+    chosen: dict[str, list[str]] = {f.name: [] for f in FEEDS}
+    for r in files.join(F.broadcast(days), ["feed", "snapshot_date"], "left_semi").collect():
+        chosen[r.feed].append(r.file_path)
+    narrowed = {f.name: rows[f.name].where(F.col("file_path").isin(sorted(chosen[f.name]))) for f in FEEDS}
+    records = history.feed_history(narrowed, as_of, with_deadline=False, with_digest=True)
     return history.snapshot_diff(records, pair)
 
 
