@@ -23,6 +23,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Writer tasks a single raw-snapshot partition may be spread over.
+WRITE_SPREAD = 16
 # Marker a reader gives a quoted empty field, so "" and null stay distinct.
 _EMPTY_MARK = "\u0001"
 
@@ -37,7 +39,11 @@ def write_raw_snapshots(snapshots: DataFrame, root: str) -> None:
     Relanding one folder's file for a day rewrites that folder's partition only.
     """
     out = snapshots.withColumn("folder", folder_of("file_path"))
-    _dynamic_overwrite(out.repartition("feed", "snapshot_date", "folder"), "feed", "snapshot_date", "folder").parquet(root)
+    # A deterministic spread key splits a hot (feed, day, folder) over several
+    # writer tasks; a retried task recomputes the same split.
+    spread = F.expr(f"pmod(xxhash64(file_path, record), {WRITE_SPREAD})")
+    clustered = out.repartition("feed", "snapshot_date", "folder", spread)
+    _dynamic_overwrite(clustered, "feed", "snapshot_date", "folder").parquet(root)
 
 
 def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -93,10 +99,10 @@ def read_display_csv(spark: SparkSession, path: str) -> DataFrame:
 
 def write_attachments(rows: DataFrame, root: str) -> None:
     """One display-form CSV attachment per subscription (``subscription_id=<id>/``), by ascending days."""
-    # Range partitioning spreads one busy subscription over several ordered files.
-    ordered = rows.repartitionByRange("subscription_id", "days_until_submission").sortWithinPartitions(
-        "subscription_id", "days_until_submission"
-    )
+    # Range partitioning (ties broken by id) spreads one busy subscription over
+    # several files that are ordered among themselves.
+    keys = ("subscription_id", "days_until_submission", "auction_id")
+    ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
     shown = to_display(ordered).select(
         "subscription_id", *[F.col(c).alias(n) for c, n in zip(LISTING_COLUMNS, DISPLAY_NAMES)]
     )
