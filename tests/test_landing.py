@@ -50,3 +50,35 @@ def test_landing_is_rerunnable_and_replaces_only_the_relanded_folder(spark, scra
     after = stored(spark, root)
     assert [r[2] for r in after].count(b) == 1
     assert [json.loads(r[3])["auction_id"] for r in after if r[2] == a] == ["3"]
+
+
+def test_combined_outputs_replace_the_day_and_read_back(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from lotdesk.plans import listings, outputs
+
+    as_of = dt.date(2025, 6, 30)
+    root = f"{scratch}/out"
+    for _ in range(2):
+        csv_path = outputs.write_combined_snapshot(spark, sf001, root, as_of)
+    typed = spark.read.parquet(f"{root}/combined").where(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    want = sorted(map(repr, listings.combine_latest_snapshots(spark, sf001, as_of).collect()))
+    assert sorted(map(repr, typed.collect())) == want
+    assert csv_path.endswith("combined_auctions_20250630.csv")
+    assert sorted(map(repr, sinks.read_display_csv(spark, csv_path).collect())) == want
+    outputs.write_upcoming_attachment(typed, f"{root}/upcoming_auctions.csv")
+    days = [r.days_until_submission for r in sinks.read_display_csv(spark, f"{root}/upcoming_auctions.csv").collect()]
+    assert days == sorted(days) and all(0 <= d <= 7 for d in days)
+
+
+def test_nothing_is_written_when_no_feed_loads(spark, scratch):
+    from lotdesk.plans import outputs
+
+    data = f"{scratch}/data"
+    spark.createDataFrame([("e/notes.txt", TS, 1, None)], "file_path string, modified_at timestamp, size_bytes bigint, header string").write.parquet(f"{data}/landed_files.parquet")
+    for name, rows in feeds(spark, []).items():
+        rows.write.parquet(f"{data}/{name}_rows.parquet")
+    assert outputs.write_combined_snapshot(spark, data, f"{scratch}/out") is None
+    import os
+
+    assert not os.path.exists(f"{scratch}/out")
