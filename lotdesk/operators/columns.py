@@ -1,0 +1,37 @@
+"""Small projection helpers used when shaping a feed's raw columns."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lotdesk.feeds import LISTING_COLUMNS
+
+
+def rename_columns(df: DataFrame, mapping: dict[str, str]) -> DataFrame:
+    """Rename by mapping; names absent from the frame are ignored (dots in names are fine)."""
+    return df.withColumnsRenamed({k: v for k, v in mapping.items() if k in df.columns})
+
+
+def drop_columns(df: DataFrame, names) -> DataFrame:
+    """Drop the named columns that are present."""
+    return df.drop(*[n for n in names if n in df.columns])
+
+
+def add_defaults(df: DataFrame, names, value: str = "-") -> DataFrame:
+    """Add each missing column as a constant text."""
+    return df.withColumns({n: F.lit(value) for n in names if n not in df.columns})
+
+
+def tag_source(df: DataFrame, label: str) -> DataFrame:
+    return df.withColumn("source", F.lit(label))
+
+
+def select_canonical(df: DataFrame) -> DataFrame:
+    """The listing columns present in the frame, in listing order."""
+    return df.select(*[c for c in LISTING_COLUMNS if c in df.columns])
+
+
+def fill_missing(df: DataFrame, value: str = "-") -> DataFrame:
+    """Replace nulls in every text column (other types are left alone)."""
+    return df.fillna(value)
