@@ -1,7 +1,10 @@
 """Writers: raw snapshot partitions, the combined table, CSV exports and attachments.
 
-Partitioned writes use dynamic partition overwrite, so a rerun replaces exactly
-the partitions it rewrites and leaves every other day (and folder) in place.
+All writes are append-only (see ``lotdesk.sources.versions``): the cumulative
+datasets gain a ``run`` partition and readers take the newest run, so a rerun
+supersedes exactly the partitions it rewrites and leaves every other day (and
+folder) as it was. One-off outputs go to new paths and refuse to replace
+anything that exists.
 """
 
 from __future__ import annotations
@@ -11,9 +14,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotdesk.feeds import DISPLAY_NAMES, LISTING_COLUMNS
+from lotdesk.feeds import DISPLAY_NAMES, LISTING_COLUMNS, LISTING_SCHEMA
 from lotdesk.functions.display import coerce_days, to_display
 from lotdesk.functions.names import folder_of
+from lotdesk.sources.versions import RUN_COLUMN, new_run_id, newest_runs
 
 # CSV dialect of exported listings: header row, doubled quotes, no trimming,
 # null as an empty field and an empty string as "".
@@ -23,47 +27,55 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Writer tasks a single raw-snapshot partition may be spread over.
-WRITE_SPREAD = 16
 # Marker a reader gives a quoted empty field, so "" and null stay distinct.
 _EMPTY_MARK = "\u0001"
 
 
-def _dynamic_overwrite(df: DataFrame, *cols: str):
-    return df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols)
+def write_raw_snapshots(snapshots: DataFrame, root: str, run_id: str | None = None) -> str:
+    """Store landed records under ``feed=/snapshot_date=/folder=/run=``; returns the run id.
 
-
-def write_raw_snapshots(snapshots: DataFrame, root: str) -> None:
-    """Store landed records under ``feed=/snapshot_date=/folder=``; a rerun replaces only those partitions.
-
-    Relanding one folder's file for a day rewrites that folder's partition only.
+    A rerun, or a file relanded for one folder and day, adds a newer run of just
+    those partitions; ``read_raw_snapshots`` then sees it in place of the old one.
     """
-    out = snapshots.withColumn("folder", folder_of("file_path"))
-    # A deterministic spread key splits a hot (feed, day, folder) over several
-    # writer tasks; a retried task recomputes the same split.
-    spread = F.expr(f"pmod(xxhash64(file_path, record), {WRITE_SPREAD})")
-    clustered = out.repartition("feed", "snapshot_date", "folder", spread)
-    _dynamic_overwrite(clustered, "feed", "snapshot_date", "folder").parquet(root)
+    run_id = run_id or new_run_id()
+    out = snapshots.withColumns({"folder": folder_of("file_path"), RUN_COLUMN: F.lit(run_id)})
+    # Range partitioning on the partition columns plus a row hash keeps each
+    # small (feed, day, folder) in one writer task (one file) and splits a hot
+    # one over several tasks; the split is deterministic, so a retry repeats it.
+    clustered = out.repartitionByRange("feed", "snapshot_date", "folder", F.xxhash64("file_path", "record"))
+    clustered.write.mode("append").partitionBy("feed", "snapshot_date", "folder", RUN_COLUMN).parquet(root)
+    return run_id
 
 
 def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(
-        "file_path string, record string, feed string, snapshot_date date, folder string"
-    ).parquet(root).select("feed", "snapshot_date", "file_path", "record")
+    """The stored snapshots, newest run of each (feed, day, folder)."""
+    stored = spark.read.schema(
+        "file_path string, record string, feed string, snapshot_date date, folder string, run string"
+    ).parquet(root)
+    return newest_runs(stored, ["feed", "snapshot_date", "folder"]).select("feed", "snapshot_date", "file_path", "record")
 
 
-def write_combined(listings: DataFrame, root: str, as_of: dt.date) -> str:
-    """Write the typed combined table for ``as_of`` (replacing an earlier run that day) and its CSV export.
+def write_combined(listings: DataFrame, root: str, as_of: dt.date, run_id: str | None = None) -> str:
+    """Write the typed combined table for ``as_of`` and its display-form CSV export.
 
-    Returns the path of the display-form CSV ``combined_auctions_YYYYMMDD.csv``.
+    The typed table gains a new run for that day (``read_combined`` takes the
+    newest); the CSV goes to ``combined_auctions_YYYYMMDD.csv/run=<id>``, whose
+    path is returned.
     """
-    typed = listings.withColumn("as_of", F.lit(as_of))
-    _dynamic_overwrite(typed, "as_of").parquet(f"{root}/combined")
-    csv_path = f"{root}/combined_auctions_{as_of:%Y%m%d}.csv"
+    run_id = run_id or new_run_id()
+    typed = listings.withColumns({"as_of": F.lit(as_of), RUN_COLUMN: F.lit(run_id)})
+    typed.write.mode("append").partitionBy("as_of", RUN_COLUMN).parquet(f"{root}/combined")
+    csv_path = f"{root}/combined_auctions_{as_of:%Y%m%d}.csv/{RUN_COLUMN}={run_id}"
     export_csv(listings, csv_path)
     return csv_path
 
 
+def read_combined(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
+    """The typed combined table written for ``as_of`` by its newest run."""
+    stored = spark.read.schema(f"{LISTING_SCHEMA}, as_of date, run string").parquet(f"{root}/combined")
+    return newest_runs(stored.where(F.col("as_of") == F.lit(as_of)), ["as_of"]).drop("as_of")
+
+
 def display_frame(listings: DataFrame) -> DataFrame:
     """Display form with the display column names, in column order."""
     shown = to_display(listings)
@@ -75,7 +87,7 @@ def export_csv(listings: DataFrame, path: str, single_file: bool = False) -> Non
     frame = display_frame(listings) if "deadline" in listings.columns else listings
     if single_file:
         frame = frame.coalesce(1)
-    frame.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    frame.write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_display_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -106,4 +118,4 @@ def write_attachments(rows: DataFrame, root: str) -> None:
     shown = to_display(ordered).select(
         "subscription_id", *[F.col(c).alias(n) for c, n in zip(LISTING_COLUMNS, DISPLAY_NAMES)]
     )
-    shown.write.mode("overwrite").options(**CSV_OPTIONS).partitionBy("subscription_id").csv(root)
+    shown.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("subscription_id").csv(root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotdesk.sources.tables import table_path
+from lotdesk.sources.versions import committed
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -37,11 +38,19 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
 
 
 def write_batch(df: DataFrame, table: str, batch_id, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to ``table/batch_id=<id>``; a retried batch replaces its own folder."""
-    writer = df.write.mode("overwrite")
+    """Write one micro-batch to ``table/batch_id=<id>`` exactly once.
+
+    A batch whose folder is committed (``_SUCCESS``) is skipped on replay; an
+    attempt that failed before committing left no visible files, so the batch
+    is simply written again. Nothing is deleted.
+    """
+    path = f"{table}/batch_id={batch_id}"
+    if committed(df.sparkSession, path):
+        return
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table}/batch_id={batch_id}")
+    writer.parquet(path)
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str) -> None:

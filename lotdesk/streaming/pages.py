@@ -92,5 +92,11 @@ def stream_extract_pages(
 
     stream = read_table_stream(spark, data_dir, "captured_pages", max_files_per_batch)
     run_available(stream, handle, f"{root}/_checkpoints/pages")
-    _emit(spark, root, "end", True, quiet)
+    # The end-of-input flush is tagged with the last staged batch, so a restart
+    # that brought new pages flushes again while a plain rerun finds it done.
+    last = None
+    if exists(spark, f"{root}/staged"):
+        staged_batches = spark.read.schema("batch_id string").parquet(f"{root}/staged")
+        last = staged_batches.select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
+    _emit(spark, root, f"end-{last}", True, quiet)
     return spark.read.schema(RECORD_SCHEMA + ", batch_id string").parquet(f"{root}/records").drop("batch_id")

@@ -53,18 +53,16 @@ def test_landing_is_rerunnable_and_replaces_only_the_relanded_folder(spark, scra
 
 
 def test_combined_outputs_replace_the_day_and_read_back(spark, sf001, scratch):
-    from pyspark.sql import functions as F
-
     from lotdesk.plans import listings, outputs
 
     as_of = dt.date(2025, 6, 30)
     root = f"{scratch}/out"
     for _ in range(2):
         csv_path = outputs.write_combined_snapshot(spark, sf001, root, as_of)
-    typed = spark.read.parquet(f"{root}/combined").where(F.col("as_of") == F.lit(as_of)).drop("as_of")
+    typed = sinks.read_combined(spark, root, as_of)
     want = sorted(map(repr, listings.combine_latest_snapshots(spark, sf001, as_of).collect()))
     assert sorted(map(repr, typed.collect())) == want
-    assert csv_path.endswith("combined_auctions_20250630.csv")
+    assert "/combined_auctions_20250630.csv/" in csv_path
     assert sorted(map(repr, sinks.read_display_csv(spark, csv_path).collect())) == want
     outputs.write_upcoming_attachment(typed, f"{root}/upcoming_auctions.csv")
     days = [r.days_until_submission for r in sinks.read_display_csv(spark, f"{root}/upcoming_auctions.csv").collect()]
