@@ -45,7 +45,7 @@ unioned AS (
     SELECT auction_id, bank_name, location,
            CASE WHEN regexp_full_match(auction_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
                 THEN CAST(try_strptime(auction_date, '%d/%m/%Y') AS DATE) END,
-           reserve_price, '-', nullif(regexp_extract(heading, '([^\s]+)', 1), ''), 'Albion'
+           reserve_price, '-', nullif(regexp_extract(heading, '([^\s\p{Z}\x{85}\x{1c}-\x{1f}]+)', 1), ''), 'Albion'
     FROM albion_rows WHERE file_path IN (SELECT file_path FROM loaded WHERE feed = 'albion')
     UNION ALL
     SELECT auction_id, bank_organisation_name, city_district,
@@ -57,7 +57,7 @@ unioned AS (
     SELECT coalesce(auction_id, '-'),
            coalesce(array_to_string(string_split(organisation_chain, '|')[1:3], '|'), '-'),
            coalesce(CASE WHEN contains(array_to_string(string_split(organisation_chain, '|')[1:3], '|'), 'Govt of ')
-                         THEN regexp_replace(regexp_extract(array_to_string(string_split(organisation_chain, '|')[1:3], '|'), 'Govt of ([^|]*)', 1), '^\s+|\s+$', '', 'g') END, '-'),
+                         THEN regexp_replace(regexp_extract(array_to_string(string_split(organisation_chain, '|')[1:3], '|'), 'Govt of ([^|]*)', 1), '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') END, '-'),
            CASE WHEN regexp_full_match(submission_end_date, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4} +[0-9]{1,2}:[0-9]{2} +[AaPp][Mm]')
                 THEN CAST(try_strptime(regexp_replace(submission_end_date, ' +', ' ', 'g'), '%d-%b-%Y %I:%M %p') AS DATE) END,
            coalesce(starting_price, '-'), coalesce(emd_amount, '-'), coalesce(product_category, '-'), 'link_of_website_web3'

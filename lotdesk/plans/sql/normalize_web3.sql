@@ -16,7 +16,7 @@ conformed AS (
     SELECT coalesce(auction_id, '-') AS auction_id,
            coalesce(organisation, '-') AS organisation,
            coalesce(CASE WHEN contains(organisation, 'Govt of ')
-                         THEN regexp_replace(regexp_extract(organisation, 'Govt of ([^|]*)', 1), '^\s+|\s+$', '', 'g') END,
+                         THEN regexp_replace(regexp_extract(organisation, 'Govt of ([^|]*)', 1), '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g') END,
                     '-') AS location,
            CASE WHEN regexp_full_match(submission_end_date, '[0-9]{1,2}-[A-Za-z]{3}-[0-9]{4} +[0-9]{1,2}:[0-9]{2} +[AaPp][Mm]')
                 THEN CAST(try_strptime(regexp_replace(submission_end_date, ' +', ' ', 'g'), '%d-%b-%Y %I:%M %p') AS DATE)

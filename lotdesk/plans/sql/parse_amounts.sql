@@ -9,15 +9,15 @@ WITH raw AS (
 ),
 counted AS (SELECT feed, "column", raw, count(*) AS rows FROM raw GROUP BY ALL),
 body AS (
-    SELECT *, regexp_replace(regexp_replace(raw, '^\s+|\s+$', '', 'g'), '^(?i:₹|rs\.?)\s*', '') AS b FROM counted
+    SELECT *, regexp_replace(regexp_replace(raw, '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g'), '^(?i:₹|rs\.?)[\s\p{Z}\x{85}\x{1c}-\x{1f}]*', '') AS b FROM counted
 )
 SELECT feed, "column", raw,
        CASE
            WHEN regexp_full_match(b, '[0-9][0-9,]*(\.[0-9]{1,2})?') AND NOT contains(b, ',,')
                THEN CAST(replace(b, ',', '') AS DECIMAL(20, 2))
-           WHEN regexp_full_match(b, '(?i)[0-9]+(\.[0-9]+)?\s+lakh')
+           WHEN regexp_full_match(b, '(?i)[0-9]+(\.[0-9]+)?[\s\p{Z}\x{85}\x{1c}-\x{1f}]+lakh')
                THEN CAST(CAST(regexp_extract(b, '^([0-9]+(\.[0-9]+)?)', 1) AS DECIMAL(38, 10)) * 100000 AS DECIMAL(20, 2))
-           WHEN regexp_full_match(b, '(?i)[0-9]+(\.[0-9]+)?\s+cr')
+           WHEN regexp_full_match(b, '(?i)[0-9]+(\.[0-9]+)?[\s\p{Z}\x{85}\x{1c}-\x{1f}]+cr')
                THEN CAST(CAST(regexp_extract(b, '^([0-9]+(\.[0-9]+)?)', 1) AS DECIMAL(38, 10)) * 10000000 AS DECIMAL(20, 2))
        END AS amount,
        rows

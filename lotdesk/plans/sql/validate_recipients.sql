@@ -1,7 +1,7 @@
 -- Recipient lists split on commas, pieces stripped, empty pieces dropped; valid when all contain @.
 WITH split AS (
     SELECT subscription_id,
-           list_filter(list_transform(string_split(coalesce(recipients, ''), ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g')), lambda x: x <> '') AS addresses
+           list_filter(list_transform(string_split(coalesce(recipients, ''), ','), lambda x: regexp_replace(x, '^[\s\p{Z}\x{85}\x{1c}-\x{1f}]+|[\s\p{Z}\x{85}\x{1c}-\x{1f}]+$', '', 'g')), lambda x: x <> '') AS addresses
     FROM subscriptions
 )
 SELECT subscription_id, addresses,
