@@ -32,18 +32,19 @@ _EMPTY_MARK = "\u0001"
 
 
 def write_raw_snapshots(snapshots: DataFrame, root: str, run_id: str | None = None) -> str:
-    """Store landed records under ``feed=/snapshot_date=/folder=/run=``; returns the run id.
+    """Store landed records under ``feed=/snapshot_date=/run=`` with their folder; returns the run id.
 
-    A rerun, or a file relanded for one folder and day, adds a newer run of just
-    those partitions; ``read_raw_snapshots`` then sees it in place of the old one.
+    A rerun, or a file relanded for one folder and day, adds a newer run holding
+    just those rows; ``read_raw_snapshots`` keeps the newest run of every
+    (feed, day, folder), so the other folders of that day stay as they were.
     """
     run_id = run_id or new_run_id()
     out = snapshots.withColumns({"folder": folder_of("file_path"), RUN_COLUMN: F.lit(run_id)})
-    # Range partitioning on the partition columns plus a row hash keeps each
-    # small (feed, day, folder) in one writer task (one file) and splits a hot
-    # one over several tasks; the split is deterministic, so a retry repeats it.
+    # Range partitioning on the layout columns plus a row hash keeps each small
+    # (feed, day, folder) in one writer task and splits a hot one over several
+    # tasks; the split is deterministic, so a retry repeats it.
     clustered = out.repartitionByRange("feed", "snapshot_date", "folder", F.xxhash64("file_path", "record"))
-    clustered.write.mode("append").partitionBy("feed", "snapshot_date", "folder", RUN_COLUMN).parquet(root)
+    clustered.write.mode("append").partitionBy("feed", "snapshot_date", RUN_COLUMN).parquet(root)
     return run_id
 
 
