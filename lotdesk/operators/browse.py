@@ -44,7 +44,7 @@ def distinct_sources(listings: DataFrame) -> DataFrame:
     numbered = sources.withColumn(
         "position", F.row_number().over(_by_code_point("source")).cast("int")
     )
-    head = spark.createDataFrame([(0, ALL_SOURCES)], "position int, source string")
+    head = spark.sql(f"SELECT 0 AS position, '{ALL_SOURCES}' AS source")
     return head.unionByName(numbered.select("position", "source"))
 
 

@@ -119,7 +119,8 @@ def header_problems(files: DataFrame) -> DataFrame:
 
 def feeds_frame(spark) -> DataFrame:
     """The fixed list of feeds, in source order (a four-row dimension table)."""
-    return spark.createDataFrame([(i, f.name) for i, f in enumerate(FEEDS)], "feed_rank int, feed string")
+    rows = ", ".join(f"({i}, {lit(f.name)})" for i, f in enumerate(FEEDS))
+    return spark.sql(f"SELECT * FROM VALUES {rows} AS feeds(feed_rank, feed)")
 
 
 def feed_status(spark, landed: DataFrame, as_of: dt.date) -> DataFrame:
