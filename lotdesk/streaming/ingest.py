@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotdesk.feeds import DEFAULT_AS_OF, FEEDS, LISTING_COLUMNS
+from lotdesk.feeds import DEFAULT_AS_OF, FEEDS, LISTING_COLUMNS, LISTING_SCHEMA
 from lotdesk.functions.dates import days_until
 from lotdesk.functions.names import snapshot_date_of
 from lotdesk.operators.conform import conform
@@ -33,29 +33,44 @@ def _store_feed(spark: SparkSession, data_dir: str, root: str, feed) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = batch.withColumns({"feed": F.lit(feed.name), "snapshot_date": snapshot_date_of("file_path")})
         listing = conform(feed, keyed, DEFAULT_AS_OF, carry=("feed", "snapshot_date", "file_path"))
-        write_batch(listing.drop("days_until_submission"), f"{root}/rows/{feed.name}", batch_id)
+        stored = listing.drop("days_until_submission")
+        write_batch(stored, f"{root}/rows/{feed.name}", batch_id, partition_by=("snapshot_date",))
 
     run_available(read_table_stream(spark, data_dir, feed.table), handle, f"{root}/_checkpoints/{feed.name}")
 
 
 def publish_latest(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """The latest combined view from the stored file checks and conformed rows."""
-    checks = read_batches(spark, f"{root}/checks", "file_path string, feed string, snapshot_date date, status string, missing array<string>, problem string")
+    """The latest combined view from the stored file checks and conformed rows.
+
+    The newest day of each feed comes from the file checks (one row per file);
+    stored rows are partitioned by snapshot date, so only that day's partitions
+    are read, and only the files of loadable feeds are kept.
+    """
+    checks = read_batches(
+        spark,
+        f"{root}/checks",
+        "file_path string, feed string, snapshot_date date, status string, missing array<string>, problem string",
+    )
     eligible = checks.where(F.col("feed").isNotNull() & (F.col("snapshot_date") <= F.lit(as_of)))
     newest = eligible.withColumn("_newest", F.max("snapshot_date").over(Window.partitionBy("feed"))).where(
         F.col("snapshot_date") == F.col("_newest")
     )
-    failing = newest.where(F.col("problem").isNotNull()).select("feed").distinct()
-    loadable = newest.join(failing, "feed", "left_anti").select("file_path")
-    frames = [
-        read_batches(spark, f"{root}/rows/{f.name}", STORED_SCHEMA).drop("batch_id") for f in FEEDS
-    ]
+    chosen = newest.select("feed", "snapshot_date", "file_path", "problem").collect()
+    failing = {r.feed for r in chosen if r.problem is not None}
+    frames = []
+    for f in FEEDS:
+        files = sorted(r.file_path for r in chosen if r.feed == f.name)
+        if not files or f.name in failing:
+            continue
+        day = next(r.snapshot_date for r in chosen if r.feed == f.name)
+        stored = read_batches(spark, f"{root}/rows/{f.name}", STORED_SCHEMA)
+        frames.append(stored.where((F.col("snapshot_date") == F.lit(day)) & F.col("file_path").isin(files)))
+    if not frames:
+        return spark.createDataFrame([], LISTING_SCHEMA)
     rows = frames[0]
     for frame in frames[1:]:
         rows = rows.unionByName(frame)
-    # One day's files per feed: a small, bounded side to broadcast.
-    chosen = rows.join(F.broadcast(loadable), "file_path", "left_semi")
-    return chosen.withColumn("days_until_submission", days_until("deadline", as_of)).select(*LISTING_COLUMNS)
+    return rows.withColumn("days_until_submission", days_until("deadline", as_of)).select(*LISTING_COLUMNS)
 
 
 def ingest_snapshots_stream(

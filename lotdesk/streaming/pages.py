@@ -56,24 +56,32 @@ def crawl_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _emit(spark: SparkSession, root: str, tag: str, final: bool, quiet: dt.timedelta) -> None:
-    if not exists(spark, f"{root}/staged"):
+    """Emit the records of crawls that became complete and were not emitted before.
+
+    Completion is decided on the per-batch crawl summaries (one row per crawl
+    and batch); only the completed crawls' staged pages are then read, through
+    an ``IN`` filter on ``crawl_id`` that reaches the Parquet scan.
+    """
+    if not exists(spark, f"{root}/crawls"):
         return
-    staged = spark.read.parquet(f"{root}/staged").drop("batch_id")
-    per_crawl = staged.groupBy("crawl_id").agg(F.max("captured_at").alias("last_capture"))
+    summaries = spark.read.schema("crawl_id bigint, last_capture timestamp, batch_id string").parquet(f"{root}/crawls")
+    per_crawl = summaries.groupBy("crawl_id").agg(F.max("last_capture").alias("last_capture"))
     if not final:
-        newest = staged.select(F.max("captured_at")).scalar()
+        newest = summaries.select(F.max("last_capture")).scalar()
         per_crawl = per_crawl.where(F.col("last_capture") <= newest - F.expr(f"INTERVAL {int(quiet.total_seconds())} SECONDS"))
     done = per_crawl.select("crawl_id")
     if exists(spark, f"{root}/emitted"):
-        earlier = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/emitted").where(F.col("batch_id") != tag).select("crawl_id")
-        done = done.join(earlier, "crawl_id", "left_anti")
-    done = done.persist()
-    pages = staged.join(done, "crawl_id", "left_semi")
+        earlier = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/emitted").where(F.col("batch_id") != tag)
+        done = done.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
+    # Crawl ids are crawl-level metadata: one per crawl completing now.
+    ids = sorted(r.crawl_id for r in done.collect())
+    if not ids:
+        return
+    pages = spark.read.parquet(f"{root}/staged").drop("batch_id").where(F.col("crawl_id").isin(ids))
     records, wide = crawl_records(pages)
     write_batch(records, f"{root}/records", tag)
     write_batch(wide, f"{root}/quarantine", tag)
-    write_batch(done, f"{root}/emitted", tag)
-    done.unpersist()
+    write_batch(spark.createDataFrame([(i,) for i in ids], "crawl_id bigint"), f"{root}/emitted", tag)
 
 
 def stream_extract_pages(
@@ -87,7 +95,11 @@ def stream_extract_pages(
     root = state_root or new_work_dir(spark, "page_records")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(extract.parse_pages(batch), f"{root}/staged", batch_id)
+        parsed = extract.parse_pages(batch)
+        write_batch(parsed, f"{root}/staged", batch_id)
+        staged = spark.read.parquet(f"{root}/staged/batch_id={batch_id}")
+        summary = staged.groupBy("crawl_id").agg(F.max("captured_at").alias("last_capture"))
+        write_batch(summary, f"{root}/crawls", batch_id)
         _emit(spark, root, str(batch_id), False, quiet)
 
     stream = read_table_stream(spark, data_dir, "captured_pages", max_files_per_batch)
@@ -99,4 +111,6 @@ def stream_extract_pages(
         staged_batches = spark.read.schema("batch_id string").parquet(f"{root}/staged")
         last = staged_batches.select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
     _emit(spark, root, f"end-{last}", True, quiet)
+    if not exists(spark, f"{root}/records"):
+        return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA + ", batch_id string").parquet(f"{root}/records").drop("batch_id")
