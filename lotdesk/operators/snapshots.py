@@ -182,3 +182,24 @@ def feed_freshness(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
             F.coalesce("future_files", F.lit(0)).cast("bigint").alias("future_files"),
         )
     )
+
+
+def feed_status_history(landed: DataFrame) -> DataFrame:
+    """Per feed and snapshot day: files, files with a bad header, and whether the day would load.
+
+    ``status`` is ``loaded`` when every file of the day has a usable header and
+    ``failed`` otherwise; ``reason`` names the first problem by file path.
+    """
+    checked = header_problems(snapshot_files(landed))
+    return checked.groupBy("feed", "snapshot_date").agg(
+        F.count("*").alias("files"),
+        F.count("problem").alias("failed_files"),
+        F.min_by("problem", F.struct(F.col("problem").isNull(), F.col("file_path"))).alias("reason"),
+    ).select(
+        "feed",
+        "snapshot_date",
+        F.when(F.col("failed_files") > 0, "failed").otherwise("loaded").alias("status"),
+        "reason",
+        "files",
+        "failed_files",
+    )

@@ -157,3 +157,21 @@ def test_combine_with_no_feed_is_empty(spark):
     empty = spark.createDataFrame([], "file_path string")
     combined, report = conform.combine_latest(spark, {f: empty for f in ("ibbi", "albion", "bank_e", "web3")}, files, AS_OF)
     assert combined.count() == 0 and all(status == "missing" for _, status, _ in report)
+
+
+def test_feed_status_history_per_day(spark):
+    files = landed(
+        spark,
+        [
+            ("e/a/albion_auctions_20250608.csv", TS(2025, 6, 8), 1, ALBION_HEADER),
+            ("e/a/albion_auctions_20250610.csv", TS(2025, 6, 10), 1, ALBION_HEADER.replace("Auction Date", "Auction Dt")),
+            ("e/b/albion_auctions_20250610.csv", TS(2025, 6, 10), 1, ALBION_HEADER),
+            ("e/a/web3_auctions_20250605.csv", TS(2025, 6, 5), 1, ""),
+        ],
+    )
+    got = {(r.feed, r.snapshot_date): (r.status, r.reason, r.files, r.failed_files) for r in snapshots.feed_status_history(files).collect()}
+    assert got == {
+        ("albion", dt.date(2025, 6, 8)): ("loaded", None, 1, 0),
+        ("albion", dt.date(2025, 6, 10)): ("failed", "missing column: Auction Date", 2, 1),
+        ("web3", dt.date(2025, 6, 5)): ("failed", "empty header", 1, 1),
+    }
