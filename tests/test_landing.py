@@ -80,3 +80,24 @@ def test_nothing_is_written_when_no_feed_loads(spark, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_stored_merge_versions_and_reruns(spark, scratch):
+    from lotdesk.plans import outputs
+
+    def snapshot(day, rows):
+        return spark.createDataFrame(
+            [(f, a, day, dl, rec) for f, a, dl, rec in rows],
+            "feed string, auction_id string, snapshot_date date, deadline date, record string",
+        )
+
+    root = f"{scratch}/current"
+    d1, d2 = dt.date(2025, 6, 29), dt.date(2025, 6, 30)
+    first = outputs.merge_snapshot_into(spark, root, snapshot(d2, [("albion", "1", dt.date(2025, 7, 3), '{"a":1}')]))
+    second = outputs.merge_snapshot_into(spark, root, snapshot(d1, [("albion", "1", dt.date(2025, 7, 1), '{"a":0}'), ("albion", "2", None, '{"a":2}')]))
+    third = outputs.merge_snapshot_into(spark, root, snapshot(d1, [("albion", "1", dt.date(2025, 7, 1), '{"a":0}'), ("albion", "2", None, '{"a":2}')]))
+    assert first.endswith("v=1") and second.endswith("v=2") and third.endswith("v=3")
+    rows = {r.auction_id: tuple(r) for r in spark.read.parquet(third).collect()}
+    assert rows["1"] == ("albion", "1", d1, d2, dt.date(2025, 7, 3), '{"a":1}')
+    assert rows["2"] == ("albion", "2", d1, d1, None, '{"a":2}')
+    assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
