@@ -57,14 +57,22 @@ def list_snapshots(landed: DataFrame) -> DataFrame:
     return snapshot_files(landed).select("feed", "file_path", "snapshot_date", "modified_at", "size_bytes")
 
 
-def latest_snapshot_files(snapshots: DataFrame, as_of: dt.date) -> DataFrame:
-    """Per feed, every file carrying its greatest snapshot date not after ``as_of``.
+def latest_snapshot_files(snapshots: DataFrame, as_of: dt.date, by: str = "name") -> DataFrame:
+    """Per feed, every file carrying its latest snapshot date not after ``as_of``.
 
-    Works on the file listing (one row per file), so the per-feed window is over
-    file metadata only.
+    ``by="name"`` takes the greatest date in the file names; ``by="mtime"`` the
+    date of the most recently modified file (ties: the greater date), which a
+    late re-landing of an old day can move backwards. Works on the file listing
+    (one row per file), so the per-feed window is over file metadata only.
     """
     eligible = snapshots.where(F.col("snapshot_date") <= F.lit(as_of))
-    newest = F.max("snapshot_date").over(Window.partitionBy("feed"))
+    w = Window.partitionBy("feed")
+    if by == "name":
+        newest = F.max("snapshot_date").over(w)
+    elif by == "mtime":
+        newest = F.max_by("snapshot_date", F.struct("modified_at", "snapshot_date")).over(w)
+    else:
+        raise ValueError(f"by must be 'name' or 'mtime', not {by!r}")
     keep = [c for c in snapshots.columns if c not in ("feed", "snapshot_date", "file_path")]
     return (
         eligible.withColumn("_newest", newest)

@@ -62,7 +62,10 @@ def test_name_and_mtime_choices_differ_after_a_late_reland(spark):
             ("e/a/ibbi_auctions_20250630.xls", TS(2025, 6, 30, 6), 1, IBBI_HEADER),
         ],
     )
-    row = snapshots.latest_snapshot_by_mtime(snapshots.list_snapshots(files), AS_OF).first()
+    listing = snapshots.list_snapshots(files)
+    by_mtime = snapshots.latest_snapshot_files(listing, AS_OF, by="mtime").collect()
+    assert [r.file_path for r in by_mtime] == ["e/a/ibbi_auctions_20250627.xls"]
+    row = snapshots.latest_snapshot_by_mtime(listing, AS_OF).first()
     assert (row.name_date, row.mtime_date, row.differs, row.mtime_file_count) == (
         dt.date(2025, 6, 30),
         dt.date(2025, 6, 27),
