@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotdesk.feeds import FEEDS
 from lotdesk.sources.tables import table_path
 from lotdesk.sources.versions import committed
 
@@ -21,15 +22,28 @@ def exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+# Fixed schemas of the landed tables read as streams: every record column is text.
+STREAM_SCHEMAS = {
+    **{
+        f.table: "file_path string, file_modified timestamp, " + ", ".join(f"{c} string" for c in f.record_columns)
+        for f in FEEDS
+    },
+    "landed_files": "file_path string, modified_at timestamp, size_bytes bigint, header string",
+    "captured_pages": (
+        "page_id bigint, crawl_id bigint, source string, crawl_date date, page_no int, url string, "
+        "html string, captured_at timestamp"
+    ),
+}
+
+
 def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A landed Parquet table as a file stream with the table's fixed schema.
+    """A landed Parquet table as a file stream with its fixed schema.
 
     A table stored as a folder streams its files; a single-file table streams
     from its parent folder restricted to that file name.
     """
     path = table_path(data_dir, name)
-    schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if _is_dir(spark, path):
