@@ -67,10 +67,11 @@ def write_batch(df: DataFrame, table: str, batch_id, partition_by: tuple[str, ..
     writer.parquet(path)
 
 
-def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
+def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
-        stream.writeStream.foreachBatch(handler)
+        stream.writeStream.outputMode(output_mode)
+        .foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

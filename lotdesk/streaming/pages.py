@@ -1,11 +1,14 @@
 """Extract records from captured pages as they arrive; emit a crawl's records once the crawl is complete.
 
-Each micro-batch parses its pages once (the HTML is dropped after parsing) and
-stages the parsed pages. A crawl is complete when no page of it arrived for
-``quiet`` of capture time (measured against the newest capture seen) or when
-the stream ends. Completed crawls not yet emitted are turned into records with
-the batch crawl operators and written with the ids of the crawls they close,
-so every record is emitted once, across stops and restarts.
+Two streaming queries share the page stream. The first parses each page once
+(the HTML is dropped after parsing) and stages the parsed pages. The second
+groups capture times into an event-time session window per crawl (gap
+``quiet``) under a watermark: a crawl's session closes when a capture ``quiet``
+later than its last page has been seen, and the closed sessions arrive in
+append mode. Their crawls are then turned into records with the batch crawl
+operators. When the caller says the input has ended, crawls still open are
+flushed. Emitted crawl ids are recorded with the batch that emitted them, so every
+record is written once across stops and restarts.
 """
 
 from __future__ import annotations
@@ -55,27 +58,15 @@ def crawl_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records, wide
 
 
-def _emit(spark: SparkSession, root: str, tag: str, final: bool, quiet: dt.timedelta) -> None:
-    """Emit the records of crawls that became complete and were not emitted before.
-
-    Completion is decided on the per-batch crawl summaries (one row per crawl
-    and batch); only the completed crawls' staged pages are then read, through
-    an ``IN`` filter on ``crawl_id`` that reaches the Parquet scan.
-    """
-    if not exists(spark, f"{root}/crawls"):
-        return
-    summaries = spark.read.schema("crawl_id bigint, last_capture timestamp, batch_id string").parquet(f"{root}/crawls")
-    per_crawl = summaries.groupBy("crawl_id").agg(F.max("last_capture").alias("last_capture"))
-    if not final:
-        newest = summaries.select(F.max("last_capture")).scalar()
-        per_crawl = per_crawl.where(F.col("last_capture") <= newest - F.expr(f"INTERVAL {int(quiet.total_seconds())} SECONDS"))
-    done = per_crawl.select("crawl_id")
+def _emit(spark: SparkSession, root: str, tag: str, crawl_ids: DataFrame) -> None:
+    """Write the records of the given crawls, leaving out crawls emitted by another batch."""
+    done = crawl_ids.select("crawl_id").distinct()
     if exists(spark, f"{root}/emitted"):
         earlier = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/emitted").where(F.col("batch_id") != tag)
         done = done.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
     # Crawl ids are crawl-level metadata: one per crawl completing now.
     ids = sorted(r.crawl_id for r in done.collect())
-    if not ids:
+    if not ids or not exists(spark, f"{root}/staged"):
         return
     pages = spark.read.parquet(f"{root}/staged").drop("batch_id").where(F.col("crawl_id").isin(ids))
     records, wide = crawl_records(pages)
@@ -90,27 +81,44 @@ def stream_extract_pages(
     state_root: str | None = None,
     quiet: dt.timedelta = QUIET,
     max_files_per_batch: int | None = None,
+    end_of_input: bool = True,
 ) -> DataFrame:
-    """Run page extraction over all pages available now, flush at the end, and return every record."""
+    """Run page extraction over all pages available now and return every record emitted so far.
+
+    With ``end_of_input`` the capture is over: crawls whose session is still
+    open are complete too and are flushed. Pass False when the run only stops
+    and more pages will follow; those crawls then wait for their session to
+    close (or for a later run that ends the input).
+    """
     root = state_root or new_work_dir(spark, "page_records")
+    gap = f"{int(quiet.total_seconds())} seconds"
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = extract.parse_pages(batch)
-        write_batch(parsed, f"{root}/staged", batch_id)
-        staged = spark.read.parquet(f"{root}/staged/batch_id={batch_id}")
-        summary = staged.groupBy("crawl_id").agg(F.max("captured_at").alias("last_capture"))
-        write_batch(summary, f"{root}/crawls", batch_id)
-        _emit(spark, root, str(batch_id), False, quiet)
-
-    stream = read_table_stream(spark, data_dir, "captured_pages", max_files_per_batch)
-    run_available(stream, handle, f"{root}/_checkpoints/pages")
-    # The end-of-input flush is tagged with the last staged batch, so a restart
-    # that brought new pages flushes again while a plain rerun finds it done.
-    last = None
-    if exists(spark, f"{root}/staged"):
-        staged_batches = spark.read.schema("batch_id string").parquet(f"{root}/staged")
-        last = staged_batches.select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
-    _emit(spark, root, f"end-{last}", True, quiet)
+    def stage(batch: DataFrame, batch_id: int) -> None:
+        write_batch(extract.parse_pages(batch), f"{root}/staged", batch_id)
+
+    run_available(
+        read_table_stream(spark, data_dir, "captured_pages", max_files_per_batch), stage, f"{root}/_checkpoints/pages"
+    )
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        _emit(spark, root, f"session-{batch_id}", batch)
+
+    # Pages arrive in capture order, so the watermark needs no extra delay.
+    sessions = (
+        read_table_stream(spark, data_dir, "captured_pages", max_files_per_batch)
+        .select("crawl_id", "captured_at")
+        .withWatermark("captured_at", "0 seconds")
+        .groupBy("crawl_id", F.session_window("captured_at", gap))
+        .agg(F.max("captured_at").alias("last_capture"))
+    )
+    run_available(sessions, close, f"{root}/_checkpoints/sessions", output_mode="append")
+
+    if end_of_input and exists(spark, f"{root}/staged"):
+        staged = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/staged")
+        last = staged.select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
+        # The end-of-input flush is tagged with the last staged batch, so a
+        # restart that brought new pages flushes again while a rerun finds it done.
+        _emit(spark, root, f"end-{last}", staged)
     if not exists(spark, f"{root}/records"):
         return spark.createDataFrame([], RECORD_SCHEMA)
     return spark.read.schema(RECORD_SCHEMA + ", batch_id string").parquet(f"{root}/records").drop("batch_id")

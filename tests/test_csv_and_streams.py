@@ -71,3 +71,37 @@ def test_page_stream_emits_every_record_once(spark, sf001, scratch):
     assert len(got) == len(keys) == want
     rerun = pages.stream_extract_pages(spark, sf001, f"{scratch}/pages").count()
     assert rerun == want
+
+
+def test_page_stream_closes_crawls_mid_stream_and_resumes(spark, sf001, scratch):
+    import pyarrow.compute as pc
+    import pyarrow.parquet as pq
+
+    from lotdesk.plans import pages as page_jobs
+
+    table = pq.read_table(os.path.join(sf001, "captured_pages.parquet"))
+    table = table.take(pc.sort_indices(table, sort_keys=[("captured_at", "ascending"), ("page_id", "ascending")]))
+    parts_dir = f"{scratch}/data/captured_pages.parquet"
+    os.makedirs(parts_dir)
+    step = -(-table.num_rows // 6)
+    parts = [table.slice(i * step, step) for i in range(6)]
+    for i, part in enumerate(parts[:3]):
+        pq.write_table(part, f"{parts_dir}/part-{i:03d}.parquet")
+    state = f"{scratch}/state"
+    first = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1, end_of_input=False)
+    first_crawls = {r.crawl_id for r in first.collect()}
+    for i, part in enumerate(parts[3:], 3):
+        pq.write_table(part, f"{parts_dir}/part-{i:03d}.parquet")
+    got = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1).collect()
+    want = (
+        page_jobs.collect_bank_e_snapshot(spark, sf001).count()
+        + page_jobs.collect_albion_snapshot(spark, sf001).count()
+        + page_jobs.collect_web3_snapshot(spark, sf001).count()
+    )
+    keys = {(r.source, r.crawl_id, r.page_no, r.record_no) for r in got}
+    assert len(got) == len(keys) == want
+    tags = {r.batch_id for r in spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{state}/emitted").collect()}
+    assert any(t.startswith("session-") for t in tags)
+    # Some crawls closed (and were emitted) before the stop, the others after it.
+    later = {r.crawl_id for r in got} - first_crawls
+    assert first_crawls and later
