@@ -108,15 +108,20 @@ def parse_feed_deadlines(rows_by_feed: dict[str, DataFrame]) -> DataFrame:
 
 
 def parse_amounts(rows_by_feed: dict[str, DataFrame]) -> DataFrame:
-    """Every distinct money text per feed and column with its parsed amount and row count."""
-    frames = [
-        rows_by_feed[f.name]
-        .groupBy(F.col(c).alias("raw"))
-        .agg(F.count("*").alias("rows"))
-        .select(F.lit(f.name).alias("feed"), F.lit(c).alias("column"), "raw", parse_amount("raw").alias("amount"), "rows")
-        for f in FEEDS
-        for c in f.amount_columns
-    ]
+    """Every distinct money text per feed and column with its parsed amount and row count.
+
+    Each table is scanned once: its money columns are unpivoted with ``stack``,
+    the texts counted, and each distinct text parsed once.
+    """
+    frames = []
+    for f in FEEDS:
+        pairs = ", ".join(f"'{c}', `{c}`" for c in f.amount_columns)
+        unpivoted = rows_by_feed[f.name].selectExpr(f"stack({len(f.amount_columns)}, {pairs}) AS (`column`, raw)")
+        frames.append(
+            unpivoted.groupBy("column", "raw")
+            .agg(F.count("*").alias("rows"))
+            .select(F.lit(f.name).alias("feed"), "column", "raw", parse_amount("raw").alias("amount"), "rows")
+        )
     return reduce(DataFrame.unionByName, frames)
 
 
