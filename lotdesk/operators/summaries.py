@@ -26,27 +26,18 @@ def expired_listings(listings: DataFrame) -> DataFrame:
     )
 
 
-def dense_rank_desc(counts: DataFrame, group: str, value: str, name: str) -> DataFrame:
-    """Dense rank of ``value`` (descending) within ``group``.
+def organisation_listing_counts(listings: DataFrame) -> DataFrame:
+    """Per (source, organisation): listings, open listings and dense rank by listings within the source.
 
-    Ranked over the distinct values only, which are few (distinct counts adding
-    up to the row total), then joined back; the window never sees every row.
+    The rank runs over the aggregated counts (one row per organisation of a
+    source, bounded by the number of lenders, not by rows), so the listings are
+    scanned and reduced once.
     """
-    levels = counts.select(group, value).distinct()
-    ranked = levels.withColumn(
-        name, F.dense_rank().over(Window.partitionBy(group).orderBy(F.col(value).desc())).cast("int")
-    )
-    return counts.join(ranked, [group, value])
-
-
-def organisation_listing_counts(listings: DataFrame) -> DataFrame:
-    """Per (source, organisation): listings, open listings and dense rank by listings within the source."""
     counts = listings.groupBy("source", "organisation").agg(
         F.count("*").alias("listings"), F.count_if(_open()).alias("open_listings")
     )
-    return dense_rank_desc(counts, "source", "listings", "rank").select(
-        "source", "organisation", "listings", "open_listings", "rank"
-    )
+    rank = F.dense_rank().over(Window.partitionBy("source").orderBy(F.col("listings").desc()))
+    return counts.select("source", "organisation", "listings", "open_listings", rank.cast("int").alias("rank"))
 
 
 def location_summary(listings: DataFrame) -> DataFrame:
