@@ -101,3 +101,24 @@ def test_stored_merge_versions_and_reruns(spark, scratch):
     assert rows["1"] == ("albion", "1", d1, d2, dt.date(2025, 7, 3), '{"a":1}')
     assert rows["2"] == ("albion", "2", d1, d1, None, '{"a":2}')
     assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
+
+
+def test_merge_new_snapshots_takes_only_newer_days(spark, scratch):
+    from lotdesk.plans import outputs
+
+    rows = spark.createDataFrame(
+        [
+            ("albion", "1", dt.date(2025, 6, 28), None, '{"a":1}'),
+            ("albion", "1", dt.date(2025, 6, 30), None, '{"a":2}'),
+            ("albion", "2", dt.date(2025, 6, 30), None, '{"a":3}'),
+        ],
+        "feed string, auction_id string, snapshot_date date, deadline date, record string",
+    )
+    root = f"{scratch}/current"
+    first = outputs.merge_new_snapshots(spark, root, rows.where(rows.snapshot_date <= dt.date(2025, 6, 28)))
+    second = outputs.merge_new_snapshots(spark, root, rows)
+    third = outputs.merge_new_snapshots(spark, root, rows)
+    assert spark.read.parquet(first).count() == 1
+    got = {r.auction_id: (r.first_seen, r.last_seen, r.record) for r in spark.read.parquet(third).collect()}
+    assert got == {"1": (dt.date(2025, 6, 28), dt.date(2025, 6, 30), '{"a":2}'), "2": (dt.date(2025, 6, 30), dt.date(2025, 6, 30), '{"a":3}')}
+    assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
