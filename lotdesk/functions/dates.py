@@ -75,3 +75,23 @@ def parse_deadline_timestamp(c: str, fmt_name: str) -> Column:
 def days_until(c: str, as_of: dt.date) -> Column:
     """Whole calendar days from ``as_of`` to the date; negative when past, null for null."""
     return F.expr(days_until_sql(c, as_of))
+
+
+def parse_dash_date(c: str) -> Column:
+    """``02-07-2025`` style (ibbi)."""
+    return parse_deadline_date(c, "dash")
+
+
+def parse_slash_date(c: str) -> Column:
+    """``04/07/2025`` style (albion)."""
+    return parse_deadline_date(c, "slash")
+
+
+def parse_month_name_date(c: str) -> Column:
+    """``03 Jul 2025`` style (bank_e)."""
+    return parse_deadline_date(c, "month_name")
+
+
+def parse_ampm_timestamp(c: str) -> Column:
+    """``02-Jul-2025 03:00 PM`` style (web3), as a timestamp."""
+    return parse_deadline_timestamp(c, "ampm")
