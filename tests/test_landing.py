@@ -122,3 +122,10 @@ def test_merge_new_snapshots_takes_only_newer_days(spark, scratch):
     got = {r.auction_id: (r.first_seen, r.last_seen, r.record) for r in spark.read.parquet(third).collect()}
     assert got == {"1": (dt.date(2025, 6, 28), dt.date(2025, 6, 30), '{"a":2}'), "2": (dt.date(2025, 6, 30), dt.date(2025, 6, 30), '{"a":3}')}
     assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
+
+
+def test_command_line_combine(spark, sf001, scratch):
+    from lotdesk.__main__ import main
+
+    assert main(["combine", "--data-dir", sf001, "--out", f"{scratch}/out", "--as-of", "2025-06-30"]) == 0
+    assert sinks.read_combined(spark, f"{scratch}/out", dt.date(2025, 6, 30)).count() > 0
