@@ -39,16 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        current = sc._jsc.sc().getCheckpointDir()
-        if current.isDefined():
-            return current.get().rstrip("/")
+        current = sc.getCheckpointDir()
+        if current:
+            return current.rstrip("/")
         if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="lotdesk-")
         spark.conf.set("spark.checkpoint.dir", root)
-    if not sc._jsc.sc().getCheckpointDir().isDefined():
+    if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -6,20 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotdesk.feeds import FEEDS
 from lotdesk.sources.tables import table_path
-from lotdesk.sources.versions import committed
-
-
-def _is_dir(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+from lotdesk.sources.versions import committed, is_dir, path_exists
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return path_exists(spark, path)
 
 
 # Fixed schemas of the landed tables read as streams: every record column is text.
@@ -46,7 +37,7 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
     reader = spark.readStream.schema(STREAM_SCHEMAS[name])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if _is_dir(spark, path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
 
