@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotdesk.llm.components import connected_components
-from lotdesk.llm.shared import block_tables, forest, pair_blocks, stored
+from lotdesk.llm.shared import block_tables, bounded_broadcast, forest, pair_blocks, stored
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 
@@ -101,11 +101,12 @@ def signatures(documents: DataFrame, words: int, bands: int, rows: int) -> DataF
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, digest binary, buckets array<long>")
 
 
-def _candidate_groups(classes: DataFrame) -> DataFrame:
+def _candidate_groups(classes: DataFrame, broadcast_rows: int) -> DataFrame:
     """Groups of classes (id, component) that share a bucket, directly or through others."""
     placed = classes.select(F.col("class_id").alias("src"), F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("src").alias("dst"), F.count("*").alias("size")).where("size > 1")
-    return connected_components(placed.join(stored(shared.select("bucket", "dst"), "buckets"), "bucket").select("src", "dst"))
+    shared = bounded_broadcast(stored(shared.select("bucket", "dst"), "buckets"), broadcast_rows)
+    return connected_components(placed.join(shared, "bucket").select("src", "dst"))
 
 
 def _overlaps(codes: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -197,21 +198,21 @@ def near_duplicates(
     sets is at least ``threshold``; ``n_links`` counts a document's links and
     ``class_id`` is the smallest doc_id reachable through links. Texts without
     words (null, empty, blank) link with nothing. doc_id must be unique and not
-    null; other columns are ignored. ``broadcast_rows`` bounds the list of
-    candidates sent to every executor; longer lists are joined by a shuffle.
+    null; other columns are ignored. ``broadcast_rows`` bounds the lists of
+    ids and buckets sent to every executor; longer ones are joined by a shuffle.
     """
     bands, rows = choose_bands(threshold, recall, hashes)
     signed = stored(signatures(documents, words, bands, rows), "signatures")
     classes = stored(
         signed.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")), "classes"
     )
+    first = bounded_broadcast(classes.select("class_id"), broadcast_rows)
     groups = stored(
-        _candidate_groups(signed.join(classes, signed["doc_id"] == classes["class_id"]).select("class_id", "buckets"))
+        _candidate_groups(signed.join(first, signed["doc_id"] == first["class_id"]).select("class_id", "buckets"), broadcast_rows)
         .join(classes.select(F.col("class_id").alias("id"), "copies"), "id"),
         "groups",
     )
-    small = groups.count() <= broadcast_rows
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(F.broadcast(groups) if small else groups, "id")
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(bounded_broadcast(groups, broadcast_rows), "id")
     compared = stored(_compare(texts, words, threshold, block), "links")
     together = connected_components(compared.where("other is not null").select(F.col("id").alias("src"), F.col("other").alias("dst")))
     links = compared.where("other is null").groupBy("id").agg(F.sum("links").alias("links"))

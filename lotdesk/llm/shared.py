@@ -23,6 +23,11 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bounded_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    """Send a stored table to every executor if it has at most ``rows`` rows; a longer one is joined by a shuffle."""
+    return F.broadcast(df) if df.count() <= rows else df
+
+
 def pair_blocks(rows: DataFrame, group: str, key: str, block: int) -> DataFrame:
     """Deal the rows of each group into blocks so that every two rows meet in one task.
 

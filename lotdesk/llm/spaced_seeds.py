@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotdesk.llm.shared import stored
+from lotdesk.llm.shared import bounded_broadcast, stored
 
 # 1: the token at this position is hashed, 0: it is ignored.
 MASKS = ("110100110111", "111011001011")
@@ -39,11 +39,6 @@ def seeds(rows: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _bounded(df: DataFrame, rows: int) -> DataFrame:
-    """Mark a table for broadcast if it has at most so many rows; else Spark joins it by a shuffle."""
-    return F.broadcast(df) if df.count() <= rows else df
-
-
 def benchmark_overlaps(
     documents: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, stretch: int = 15, agreement: float = 0.8,
     broadcast_rows: int = 1_000_000,
@@ -57,16 +52,16 @@ def benchmark_overlaps(
     doc_id and item_id must be unique; other columns are ignored.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null")
-    wanted = seeds(items, "item_id", masks).withColumnRenamed("at", "item_at")
+    wanted = stored(seeds(items, "item_id", masks).withColumnRenamed("at", "item_at"), "benchmark_seeds")
     # Windows of frequent phrases stay, so a hit is lost to nothing; equal alignments are merged at once.
     hits = stored(
-        seeds(documents.select("doc_id", "text"), "doc_id", masks).join(_bounded(wanted, broadcast_rows), "seed")
+        seeds(documents.select("doc_id", "text"), "doc_id", masks).join(bounded_broadcast(wanted, broadcast_rows), "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
         "seed_hits",
     )
     tokenized = items.select("item_id", tokens(F.col("text")).alias("item"))
     aligned = (
-        documents.select("doc_id", "text").join(_bounded(hits, broadcast_rows), "doc_id")
+        documents.select("doc_id", "text").join(bounded_broadcast(hits, broadcast_rows), "doc_id")
         .select("doc_id", "item_id", "shift", tokens(F.col("text")).alias("words"))
         .join(tokenized, "item_id")
     )
