@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from lotdesk.llm.token_ids import PieceEncoder
+from lotdesk.llm.token_ids import encoder as shared_encoder
 
 PIECES = "doc_id long, start long, length int, ids binary, doc_tokens long, sequence_id long, offset int"
 
@@ -70,7 +70,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capac
     other columns are ignored. A task keeps at most its unfinished bins.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = shared_encoder(tokenizer_file)
         end = np.array([end_id], "<u4").tobytes()
         number = TaskContext.get().partitionId() << 33
         bins: dict[int, list[tuple]] = defaultdict(list)

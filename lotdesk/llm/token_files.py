@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from lotdesk.llm.token_ids import PieceEncoder
+from lotdesk.llm.token_ids import encoder as shared_encoder
 
 INDEX = "file_no int, path string, documents long, tokens long"
 
@@ -90,7 +90,7 @@ def write_token_files(
         for rows in batches:
             for doc_id, text in zip(rows.column("doc_id").to_pylist(), rows.column("text")):
                 if target is None:
-                    encoder = PieceEncoder(tokenizer_file)
+                    encoder = shared_encoder(tokenizer_file)
                     number = TaskContext.get().partitionId()
                     schema = _schema(length, max(encoder.vocabulary_size, end_id + 1) > 1 << 16)
                     store, root = fs.FileSystem.from_uri(folder)

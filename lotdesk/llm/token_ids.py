@@ -2,14 +2,29 @@
 
 from __future__ import annotations
 
+import os
 import re
+import struct
+from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 # A blank before visible text always starts a new piece in the tokenizers' own splitting.
 _PIECES = re.compile(r" (?=\S)")
 
+# A word of Latin letters and the punctuation after it, which the tokenizers split from it.
+_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-/:-@\\[-`{-~]*)\\Z")
+
+
+class _Spelling(dict):
+    """Characters as byte-level merge tables spell them, for ``str.translate``."""
+
+    _bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self._bytes.pre_tokenize_str(chr(code))[0][0]
+        return self[code]
+
 
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
@@ -20,16 +35,58 @@ class PieceEncoder:
     one of the tokenizer's added tokens are encoded in one go.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 300_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+        # A Spark task has one core; threads of the tokenizer would wait for each other.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
         self._added = re.compile("|".join(map(re.escape, added)), re.I) if added else None
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
+        self._model = self._tokenizer.model
+        self._word = self._word_form()
+
+    def _word_form(self):
+        """How the merge table spells a blank and a word of Latin letters, or None if it can't be told.
+
+        Such a word needs no splitting and can go straight to the merge table.
+        """
+        spelling = _Spelling()
+        probes = ["the", "Straight", "MERGE", "zxqvhandle", "a", "Is", "unbelievably", "\u00e9t\u00e9", "\u00dcber", "ni\u00f1o"]
+        wanted = self._direct([" " + p for p in probes])
+        bytewise = lambda w: w if w.isascii() else w.translate(spelling)
+        for form in (lambda w: "\u0120" + bytewise(w), bytewise, lambda w: bytewise(w.lower())):
+            if [self._merged(form(p)) for p in probes] == wanted:
+                return form
+        return None
+
+    def _merged(self, spelled: str) -> bytes:
+        ids = [t.id for t in self._model.tokenize(spelled)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _direct(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in encoded]
+
+    def _learn(self, pieces: set[str]) -> None:
+        if len(self._known) + len(pieces) > self._remembered:
+            self._known.clear()
+            self._marks = {}
+        other, known, word, merged, marks = [], self._known, self._word, self._merged, self._marks
+        for piece in pieces.difference(known):
+            found = word and _WORD.match(piece)
+            if found:
+                letters, mark = found.groups()
+                known[piece] = merged(word(letters)) + (marks.get(mark) or self._mark(mark)) if mark else merged(word(letters))
+            else:
+                other.append(piece)
+        known.update(zip(other, self._direct([" " + p for p in other])))
+
+    def _mark(self, text: str) -> bytes:
+        self._marks[text] = self._direct([text])[0]
+        return self._marks[text]
 
     def encode(self, text: str) -> bytes:
         if self._added and self._added.search(text):
@@ -39,13 +96,15 @@ class PieceEncoder:
         try:
             rest = b"".join(map(known.__getitem__, pieces))
         except KeyError:
-            fresh = [p for p in set(pieces) if p not in known]
-            if len(known) + len(fresh) > self._remembered:
-                known.clear()
-                fresh = list(set(pieces))
-            known.update(zip(fresh, self._direct([" " + p for p in fresh])))
+            self._learn(set(pieces))
             rest = b"".join(map(known.__getitem__, pieces))
-            for piece in fresh:
+            for piece in pieces:
                 if len(piece) > 64:
-                    del known[piece]
+                    known.pop(piece, None)
         return self._direct([first])[0] + rest
+
+
+@lru_cache(maxsize=2)
+def encoder(tokenizer_file: str) -> PieceEncoder:
+    """The worker process's encoder for a file; it keeps what it remembers from task to task."""
+    return PieceEncoder(tokenizer_file)
