@@ -52,7 +52,7 @@ def _label(name: str, attributes: str) -> str:
 
 
 def text_slots(html: str) -> Iterator[tuple[str, str, bool]]:
-    """Events of a page: (path, text, is_link) for text, (label, "", False) for the start and ``/`` for the end of an element.
+    """Events of a page: (path, text, is_link) for text, (label, "", False) for the start of an element and the same after a slash for its end.
 
     Inline elements are part of the text around them. End tags may be missing;
     script, style and similar elements are skipped with their content.
@@ -64,9 +64,8 @@ def text_slots(html: str) -> Iterator[tuple[str, str, bool]]:
     def ended(count: int) -> Iterator[tuple[str, str, bool]]:
         nonlocal path
         for _ in range(count):
-            stack.pop()
             names.pop()
-            yield "/", "", False
+            yield "/" + stack.pop(), "", False
         path = "/".join(stack)
 
     while at < len(html):
@@ -120,7 +119,7 @@ def folded(stream: list, longest: int = 16) -> list:
             if out[-size - 1] == ["+", group]:
                 del out[-size:]
                 size = 1
-            elif out[-2 * size : -size] == group and group[0] not in ("#", "/"):
+            elif out[-2 * size : -size] == group and isinstance(group[0], str) and group[0][0] not in "#/":
                 out[-2 * size :] = [["+", group]]
                 size = 1
             elif group == ["#"] and out[-2] == "#":
@@ -161,7 +160,7 @@ def slots_of(wrapper: list) -> dict[str, bool]:
                 walk(item[1] if isinstance(item[1], list) and item[0] == "+" else [item[1]], stack, repeated or item[0] == "+")
             elif item == "#":
                 found["/".join(stack)] = found.get("/".join(stack), False) or repeated
-            elif item == "/":
+            elif item[0] == "/":
                 if stack:
                     stack.pop()
             else:

@@ -16,6 +16,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from lotdesk.llm.shared import stored
 
 
 @dataclass(frozen=True)
@@ -83,18 +86,21 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
     take their parent's estimate; without any outcome the prior mean is one half.
     The bound is the normal approximation ``z`` deviations below the mean.
     """
+    # Counted once per host; the levels above are sums of these few rows.
     labelled = outcomes.where("good is not null").groupBy("page_id").agg(F.max("good").alias("good"))
-    hosts = (
+    hosts = stored(
         pages.select("page_id", "host").join(labelled, "page_id", "left")
         .groupBy("host").agg(F.sum(F.coalesce("good", F.lit(0))).cast("double").alias("good"), F.count("good").cast("double").alias("n"))
         .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1))
+        .withColumn("suffix", F.substring_index("host", ".", -1)),
+        "host_outcomes",
     )
     total = lambda df, *keys: df.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     domains = total(hosts, "domain", "suffix")
-    suffixes = total(domains, "suffix").withColumn("everything", F.lit(1))
-    whole = total(suffixes, "everything").withColumn("mean", (F.col("good") + 1) / (F.col("n") + 2))
-    by_suffix = _shrunk(suffixes, whole, "everything")
+    # One row per public suffix, so a window over all of them is small.
+    every = Window.partitionBy()
+    overall = (F.sum("good").over(every) + 1) / (F.sum("n").over(every) + 2)
+    by_suffix = total(domains, "suffix").withColumn("overall", overall).withColumn("mean", (F.col("good") + 10 * F.col("overall")) / (F.col("n") + 10))
     by_domain = _shrunk(domains, by_suffix, "suffix")
     by_host = _shrunk(hosts.drop("suffix"), by_domain, "domain")
     a, b = F.col("alpha"), F.col("beta")
