@@ -12,7 +12,6 @@ import argparse
 import datetime as dt
 import logging
 
-from lotdesk.feeds import DEFAULT_AS_OF
 from lotdesk.session import build_session
 
 
@@ -21,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("command", choices=("daily-refresh", "combine", "ingest"))
     parser.add_argument("--data-dir", required=True, help="folder of landed Parquet tables")
     parser.add_argument("--out", required=True, help="output root (shared storage on a cluster)")
-    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=DEFAULT_AS_OF, help="evaluation day, YYYY-MM-DD")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="evaluation day, YYYY-MM-DD (default: today)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     parser.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints (spark.checkpoint.dir)")
     args = parser.parse_args(argv)

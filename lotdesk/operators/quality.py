@@ -141,11 +141,11 @@ def organisation_name_variants(rows_by_feed: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def approx_distinct_auctions(rows_by_feed: dict[str, DataFrame], lg_k: int = 12) -> DataFrame:
+def approx_distinct_auctions(rows_by_feed: dict[str, DataFrame], lg_k: int = 14) -> DataFrame:
     """Approximate distinct ids per (feed, snapshot day) from mergeable HLL sketches, with exact row counts.
 
     One sketch per landed file (a partial aggregate next to the scan), merged per
-    snapshot day; ``lg_k = 12`` keeps the relative error near 1.6%.
+    snapshot day; ``lg_k = 14`` keeps the relative error near 0.8%.
     """
     frames = [
         rows_by_feed[f.name]

@@ -60,13 +60,13 @@ def write_combined(listings: DataFrame, root: str, as_of: dt.date, run_id: str |
     """Write the typed combined table for ``as_of`` and its display-form CSV export.
 
     The typed table gains a new run for that day (``read_combined`` takes the
-    newest); the CSV goes to ``combined_auctions_YYYYMMDD.csv/run=<id>``, whose
-    path is returned.
+    newest); the CSV goes to ``exports/<run>/combined_auctions_YYYYMMDD.csv``,
+    whose path is returned, so each export holds the day's rows once.
     """
     run_id = run_id or new_run_id()
     typed = listings.withColumns({"as_of": F.lit(as_of), RUN_COLUMN: F.lit(run_id)})
     typed.write.mode("append").partitionBy("as_of", RUN_COLUMN).parquet(f"{root}/combined")
-    csv_path = f"{root}/combined_auctions_{as_of:%Y%m%d}.csv/{RUN_COLUMN}={run_id}"
+    csv_path = f"{root}/exports/{run_id}/combined_auctions_{as_of:%Y%m%d}.csv"
     export_csv(listings, csv_path)
     return csv_path
 

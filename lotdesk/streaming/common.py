@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotdesk.feeds import FEEDS
 from lotdesk.sources.tables import table_path
-from lotdesk.sources.versions import committed, is_dir, path_exists
+from lotdesk.sources.versions import child_names, committed, is_dir, path_exists
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,21 +45,26 @@ def read_table_stream(spark: SparkSession, data_dir: str, name: str, max_files:
 
 
 def write_batch(df: DataFrame, table: str, batch_id, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch to ``table/batch_id=<id>`` exactly once.
+    """Write one micro-batch below ``table/batch_id=<id>`` so that it counts exactly once.
 
-    A batch whose folder is committed (``_SUCCESS``) is skipped on replay; an
-    attempt that failed before committing left no visible files, so the batch
-    is simply written again. Nothing is deleted.
+    Every attempt has a folder of its own. A batch with a committed attempt
+    (``_SUCCESS``) is skipped on replay, and readers never open the files of an
+    attempt that was cut short. Nothing is deleted.
     """
-    path = f"{table}/batch_id={batch_id}"
-    if committed(df.sparkSession, path):
+    batch = f"{table}/batch_id={batch_id}"
+    if _committed_attempt(df.sparkSession, batch):
         return
+    path = f"{batch}/attempt={uuid.uuid4().hex}"
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def _committed_attempt(spark: SparkSession, batch: str) -> str | None:
+    return next((f"{batch}/{a}" for a in sorted(child_names(spark, batch)) if committed(spark, f"{batch}/{a}")), None)
+
+
 def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop."""
     query = (
@@ -70,8 +77,16 @@ def run_available(stream: DataFrame, handler, checkpoint: str, output_mode: str
     query.awaitTermination()
 
 
-def read_batches(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """All batch folders of a table (empty with ``schema`` when none was written)."""
-    if not exists(spark, table):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch_id string").parquet(table)
+def read_batches(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+    """The committed batches of a table with their ``batch_id``.
+
+    Without any, an empty table of ``schema``, or None if no schema is given.
+    """
+    batches = [f"{table}/{name}" for name in sorted(child_names(spark, table)) if name.startswith("batch_id=")]
+    paths = [path for path in (_committed_attempt(spark, b) for b in batches) if path]
+    if not paths:
+        return spark.createDataFrame([], schema + ", batch_id string") if schema else None
+    reader = spark.read.option("basePath", table)
+    if schema:
+        reader = reader.schema(schema + ", batch_id string")
+    return reader.parquet(*paths).drop("attempt")

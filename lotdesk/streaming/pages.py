@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lotdesk.functions import html as H
 from lotdesk.operators import crawl, extract
 from lotdesk.session import new_work_dir
-from lotdesk.streaming.common import exists, read_table_stream, run_available, write_batch
+from lotdesk.streaming.common import read_batches, read_table_stream, run_available, write_batch
 
 RECORD_SCHEMA = "source string, crawl_id bigint, page_no int, record_no int, record string"
 QUIET = dt.timedelta(hours=6)
@@ -61,14 +61,14 @@ def crawl_records(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _emit(spark: SparkSession, root: str, tag: str, crawl_ids: DataFrame) -> None:
     """Write the records of the given crawls, leaving out crawls emitted by another batch."""
     done = crawl_ids.select("crawl_id").distinct()
-    if exists(spark, f"{root}/emitted"):
-        earlier = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/emitted").where(F.col("batch_id") != tag)
-        done = done.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
+    earlier = read_batches(spark, f"{root}/emitted", "crawl_id bigint").where(F.col("batch_id") != tag)
+    done = done.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
     # Crawl ids are crawl-level metadata: one per crawl completing now.
     ids = sorted(r.crawl_id for r in done.collect())
-    if not ids or not exists(spark, f"{root}/staged"):
+    staged = read_batches(spark, f"{root}/staged")
+    if not ids or staged is None:
         return
-    pages = spark.read.parquet(f"{root}/staged").drop("batch_id").where(F.col("crawl_id").isin(ids))
+    pages = staged.drop("batch_id").where(F.col("crawl_id").isin(ids))
     records, wide = crawl_records(pages)
     write_batch(records, f"{root}/records", tag)
     write_batch(wide, f"{root}/quarantine", tag)
@@ -81,14 +81,13 @@ def stream_extract_pages(
     state_root: str | None = None,
     quiet: dt.timedelta = QUIET,
     max_files_per_batch: int | None = None,
-    end_of_input: bool = True,
+    end_of_input: bool = False,
 ) -> DataFrame:
     """Run page extraction over all pages available now and return every record emitted so far.
 
-    With ``end_of_input`` the capture is over: crawls whose session is still
-    open are complete too and are flushed. Pass False when the run only stops
-    and more pages will follow; those crawls then wait for their session to
-    close (or for a later run that ends the input).
+    A stop is not the end of the input: crawls whose session is still open wait
+    for a later run. Only ``end_of_input`` says that the capture is over; then
+    those crawls are complete too and are flushed.
     """
     root = state_root or new_work_dir(spark, "page_records")
     gap = f"{int(quiet.total_seconds())} seconds"
@@ -113,12 +112,10 @@ def stream_extract_pages(
     )
     run_available(sessions, close, f"{root}/_checkpoints/sessions", output_mode="append")
 
-    if end_of_input and exists(spark, f"{root}/staged"):
-        staged = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{root}/staged")
+    if end_of_input:
+        staged = read_batches(spark, f"{root}/staged", "crawl_id bigint")
         last = staged.select(F.max(F.col("batch_id").cast("bigint"))).first()[0]
         # The end-of-input flush is tagged with the last staged batch, so a
         # restart that brought new pages flushes again while a rerun finds it done.
         _emit(spark, root, f"end-{last}", staged)
-    if not exists(spark, f"{root}/records"):
-        return spark.createDataFrame([], RECORD_SCHEMA)
-    return spark.read.schema(RECORD_SCHEMA + ", batch_id string").parquet(f"{root}/records").drop("batch_id")
+    return read_batches(spark, f"{root}/records", RECORD_SCHEMA).drop("batch_id")

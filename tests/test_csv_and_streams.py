@@ -61,7 +61,7 @@ def test_stream_ingest_equals_batch_combine(spark, sf001, scratch):
 def test_page_stream_emits_every_record_once(spark, sf001, scratch):
     from lotdesk.plans import pages as page_jobs
 
-    got = pages.stream_extract_pages(spark, sf001, f"{scratch}/pages").collect()
+    got = pages.stream_extract_pages(spark, sf001, f"{scratch}/pages", end_of_input=True).collect()
     want = (
         page_jobs.collect_bank_e_snapshot(spark, sf001).count()
         + page_jobs.collect_albion_snapshot(spark, sf001).count()
@@ -69,7 +69,7 @@ def test_page_stream_emits_every_record_once(spark, sf001, scratch):
     )
     keys = {(r.source, r.crawl_id, r.page_no, r.record_no) for r in got}
     assert len(got) == len(keys) == want
-    rerun = pages.stream_extract_pages(spark, sf001, f"{scratch}/pages").count()
+    rerun = pages.stream_extract_pages(spark, sf001, f"{scratch}/pages", end_of_input=True).count()
     assert rerun == want
 
 
@@ -88,11 +88,11 @@ def test_page_stream_closes_crawls_mid_stream_and_resumes(spark, sf001, scratch)
     for i, part in enumerate(parts[:3]):
         pq.write_table(part, f"{parts_dir}/part-{i:03d}.parquet")
     state = f"{scratch}/state"
-    first = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1, end_of_input=False)
+    first = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1)
     first_crawls = {r.crawl_id for r in first.collect()}
     for i, part in enumerate(parts[3:], 3):
         pq.write_table(part, f"{parts_dir}/part-{i:03d}.parquet")
-    got = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1).collect()
+    got = pages.stream_extract_pages(spark, f"{scratch}/data", state, max_files_per_batch=1, end_of_input=True).collect()
     want = (
         page_jobs.collect_bank_e_snapshot(spark, sf001).count()
         + page_jobs.collect_albion_snapshot(spark, sf001).count()

@@ -62,7 +62,8 @@ def test_combined_outputs_replace_the_day_and_read_back(spark, sf001, scratch):
     typed = sinks.read_combined(spark, root, as_of)
     want = sorted(map(repr, listings.combine_latest_snapshots(spark, sf001, as_of).collect()))
     assert sorted(map(repr, typed.collect())) == want
-    assert "/combined_auctions_20250630.csv/" in csv_path
+    assert csv_path.endswith("/combined_auctions_20250630.csv")
+    assert sinks.read_display_csv(spark, csv_path).count() == len(want)
     assert sorted(map(repr, sinks.read_display_csv(spark, csv_path).collect())) == want
     outputs.write_upcoming_attachment(typed, f"{root}/upcoming_auctions.csv")
     days = [r.days_until_submission for r in sinks.read_display_csv(spark, f"{root}/upcoming_auctions.csv").collect()]
@@ -103,25 +104,44 @@ def test_stored_merge_versions_and_reruns(spark, scratch):
     assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
 
 
-def test_merge_new_snapshots_takes_only_newer_days(spark, scratch):
+def test_late_and_relanded_files_of_every_feed_are_merged(spark, scratch):
     from lotdesk.plans import outputs
 
-    rows = spark.createDataFrame(
-        [
-            ("albion", "1", dt.date(2025, 6, 28), None, '{"a":1}'),
-            ("albion", "1", dt.date(2025, 6, 30), None, '{"a":2}'),
-            ("albion", "2", dt.date(2025, 6, 30), None, '{"a":3}'),
-        ],
-        "feed string, auction_id string, snapshot_date date, deadline date, record string",
-    )
+    day = lambda d: dt.date(2025, 6, d)
+    at = lambda h: dt.datetime(2025, 7, 1, h)
+    rows = [
+        ("bank_e", "1", day(30), None, "a", "exports/a/bank_e_30", at(1)),
+        ("ibbi", "2", day(27), None, "b", "exports/a/ibbi_27", at(2)),
+        ("bank_e", "3", day(30), None, "c", "exports/b/bank_e_30", at(2)),
+        ("albion", "4", day(28), None, "d", "exports/a/albion_28", at(3)),
+        ("web3", "5", day(17), None, "e", "exports/a/web3_17", at(3)),
+        ("bank_e", "6", day(30), None, "f", "exports/a/bank_e_30", at(4)),
+    ]
+    schema = "feed string, auction_id string, snapshot_date date, deadline date, record string, file_path string, file_modified timestamp"
     root = f"{scratch}/current"
-    first = outputs.merge_new_snapshots(spark, root, rows.where(rows.snapshot_date <= dt.date(2025, 6, 28)))
-    second = outputs.merge_new_snapshots(spark, root, rows)
-    third = outputs.merge_new_snapshots(spark, root, rows)
-    assert spark.read.parquet(first).count() == 1
-    got = {r.auction_id: (r.first_seen, r.last_seen, r.record) for r in spark.read.parquet(third).collect()}
-    assert got == {"1": (dt.date(2025, 6, 28), dt.date(2025, 6, 30), '{"a":2}'), "2": (dt.date(2025, 6, 30), dt.date(2025, 6, 30), '{"a":3}')}
-    assert sorted(map(tuple, spark.read.parquet(second).collect())) == sorted(map(tuple, spark.read.parquet(third).collect()))
+    for landed in (1, 3, 5, 6):
+        path = outputs.merge_new_snapshots(spark, root, spark.createDataFrame(rows[:landed], schema))
+        assert {r.auction_id for r in spark.read.parquet(path).collect()} == {r[1] for r in rows[:landed]}
+    assert outputs.merge_new_snapshots(spark, root, spark.createDataFrame(rows, schema)) == path
+
+
+def test_batches_cut_short_are_not_read(spark, scratch):
+    from lotdesk.streaming.common import read_batches, write_batch
+
+    table = f"{scratch}/batches"
+    rows = spark.range(10)
+    rows.write.parquet(f"{scratch}/whole")
+    # An attempt that left files but no success marker.
+    spark.read.parquet(f"{scratch}/whole").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{table}/batch_id=0/attempt=0")
+    for _ in range(2):
+        write_batch(rows, table, 0)
+    assert read_batches(spark, table, "id long").count() == 10
+
+
+def test_text_with_a_bare_bracket_keeps_its_blanks():
+    from lotdesk.functions.html import parse, table_rows
+
+    assert table_rows(parse("<table><tr><td>5 < 6 acres</td></tr></table>")) == (True, [["5 < 6 acres"]])
 
 
 def test_command_line_combine(spark, sf001, scratch):
