@@ -35,7 +35,7 @@ class PieceEncoder:
     one of the tokenizer's added tokens are encoded in one go.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 250_000):
         # A Spark task has one core; threads of the tokenizer would wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
