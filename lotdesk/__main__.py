@@ -3,6 +3,7 @@
 Commands:
   daily-refresh  land, collect, combine and alert in one run (writes below --out)
   combine        write the combined table and its CSV for --as-of (below --out)
+  load-exports   turn a folder of raw export files (--data-dir) into landed tables below --out
   ingest         run the streaming ingestion to the end of available files (state below --out)
 """
 
@@ -17,8 +18,8 @@ from lotdesk.session import build_session
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="lotdesk", description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
-    parser.add_argument("command", choices=("daily-refresh", "combine", "ingest"))
-    parser.add_argument("--data-dir", required=True, help="folder of landed Parquet tables")
+    parser.add_argument("command", choices=("daily-refresh", "combine", "load-exports", "ingest"))
+    parser.add_argument("--data-dir", required=True, help="folder of landed Parquet tables, or of export files for load-exports")
     parser.add_argument("--out", required=True, help="output root (shared storage on a cluster)")
     parser.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="evaluation day, YYYY-MM-DD (default: today)")
     parser.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -37,6 +38,9 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "combine":
         path = outputs.write_combined_snapshot(spark, args.data_dir, args.out, args.as_of)
         logging.info("combined CSV: %s", path)
+    elif args.command == "load-exports":
+        rows = outputs.load_export_folder(spark, args.data_dir, args.as_of, args.out)
+        logging.info("loaded records: %d", rows.count())
     else:
         view = ingest_snapshots_stream(spark, args.data_dir, args.as_of, args.out)
         logging.info("latest combined rows: %d", view.count())

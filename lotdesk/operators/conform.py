@@ -20,7 +20,7 @@ from lotdesk.functions.display import PLACEHOLDER
 from lotdesk.functions.names import snapshot_date_of
 from lotdesk.functions.sqltext import lit
 from lotdesk.functions.text import extract_state_sql, first_word_sql, organisation_prefix_sql
-from lotdesk.operators.snapshots import header_problems, latest_snapshot_files, snapshot_files
+from lotdesk.operators.snapshots import feed_status
 
 log = logging.getLogger(__name__)
 
@@ -133,64 +133,48 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def latest_row_files(rows: DataFrame, as_of: dt.date) -> list[str]:
-    """File paths of the greatest snapshot date not after ``as_of`` among the rows' own files.
+def rows_of_days(feed: Feed, rows: DataFrame, days: list[dt.date]) -> DataFrame:
+    """The rows whose file name carries one of a few snapshot dates.
 
-    Only the ``file_path`` column is scanned and reduced to distinct paths before
-    anything reaches the driver; the result is one day's files.
+    The names are compared as ends of ``file_path``. The Parquet reader tests
+    such a filter on its dictionaries, so it skips the row groups of all other
+    days, however many files and folders a day has.
     """
-    files = (
-        rows.select("file_path")
-        .distinct()
-        .withColumn("snapshot_date", snapshot_date_of("file_path"))
-        .where(F.col("snapshot_date") <= F.lit(as_of))
-    )
-    latest = files.select(F.max("snapshot_date")).scalar()
-    return sorted(r.file_path for r in files.where(F.col("snapshot_date") == latest).select("file_path").collect())
+    wanted = F.lit(False)
+    for day in days:
+        wanted = wanted | F.col("file_path").endswith(f"{feed.file_prefix}{day:%Y%m%d}{feed.file_ext}")
+    return rows.where(wanted)
 
 
 def normalize_latest(feed: Feed, rows: DataFrame, as_of: dt.date) -> DataFrame:
     """Conform the rows of the feed's latest snapshot (by the dates in the rows' file names)."""
-    paths = latest_row_files(rows, as_of)
-    return conform(feed, rows.where(F.col("file_path").isin(paths)), as_of)
+    day = snapshot_date_of("file_path")
+    latest = rows.where(day <= F.lit(as_of)).select(F.max(day)).first()[0]
+    return conform(feed, rows_of_days(feed, rows, [latest] if latest else []), as_of)
 
 
 def combine_latest(
-    spark: SparkSession, rows_by_feed: dict[str, DataFrame], landed: DataFrame, as_of: dt.date
+    spark: SparkSession, rows_by_feed: dict[str, DataFrame], landed: DataFrame, as_of: dt.date, by: str = "name"
 ) -> tuple[DataFrame, list]:
     """Union the conformed latest snapshot of every feed that can load.
 
-    The latest snapshot of each feed and its header check come from the file
-    listing. A feed with no snapshot, or any latest file with a bad header, is
-    left out whole (no fallback to an older day); the other feeds still load.
-    Returns the combined listings and the per-feed status rows.
+    The latest snapshot of each feed, by name date or modification time, and its
+    header check come from the file listing. A feed with no snapshot, or any
+    latest file with a bad header, is left out whole (no fallback to an older
+    day); the other feeds still load. Returns the combined listings and the
+    per-feed status rows.
     """
-    files = header_problems(latest_snapshot_files(snapshot_files(landed), as_of))
-    chosen = files.select("feed", "snapshot_date", "file_path", "problem").collect()
-    paths: dict[str, list[str]] = {}
-    problems: dict[str, list[str]] = {}
-    report = []
-    for r in sorted(chosen, key=lambda r: (r.feed, r.file_path)):
-        paths.setdefault(r.feed, []).append(r.file_path)
-        if r.problem is not None:
-            problems.setdefault(r.feed, []).append(r.problem)
-    for f in FEEDS:
-        if f.name not in paths:
-            report.append((f.name, "missing", "no snapshot"))
-            log.warning("feed %s skipped: no snapshot on or before %s", f.name, as_of)
-        elif f.name in problems:
-            report.append((f.name, "failed", problems[f.name][0]))
-            log.warning("feed %s skipped: %s", f.name, problems[f.name][0])
-            del paths[f.name]
-        else:
-            report.append((f.name, "loaded", None))
+    found = {r.feed: r for r in feed_status(spark, landed, as_of, by).collect()}
+    report = [(f.name, found[f.name].status, found[f.name].reason) for f in FEEDS]
+    for name, status, reason in report:
+        if status != "loaded":
+            log.warning("feed %s skipped for %s: %s", name, as_of, reason)
     frames = [
-        conform(f, rows_by_feed[f.name].where(F.col("file_path").isin(sorted(paths[f.name]))), as_of)
+        conform(f, rows_of_days(f, rows_by_feed[f.name], [found[f.name].snapshot_date]), as_of)
         for f in FEEDS
-        if f.name in paths
+        if found[f.name].status == "loaded"
     ]
-    combined = union_sources(frames) if frames else empty_listings(spark)
-    return combined, report
+    return union_sources(frames) if frames else empty_listings(spark), report
 
 
 def audit_dates(listings: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Snapshot files: which dated exports exist, which is latest, and whether it can load.
 
 These operators work on the listing of landed files (one row per file), never on
-the records, so they stay small whatever the data volume; the chosen file paths
-are then pushed into the record scans as an ``IN`` filter on ``file_path``.
+the records, so they stay small whatever the data volume; the chosen dates are
+then pushed into the record scans.
 """
 
 from __future__ import annotations
@@ -131,9 +131,9 @@ def feeds_frame(spark) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {rows} AS feeds(feed_rank, feed)")
 
 
-def feed_status(spark, landed: DataFrame, as_of: dt.date) -> DataFrame:
+def feed_status(spark, landed: DataFrame, as_of: dt.date, by: str = "name") -> DataFrame:
     """Per feed: ``loaded``, ``failed`` (a latest file has a bad header) or ``missing`` (no snapshot)."""
-    checked = header_problems(latest_snapshot_files(snapshot_files(landed), as_of))
+    checked = header_problems(latest_snapshot_files(snapshot_files(landed), as_of, by))
     per_feed = checked.groupBy("feed").agg(
         F.max("snapshot_date").alias("snapshot_date"),
         F.count("*").alias("files"),

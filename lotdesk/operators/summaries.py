@@ -29,15 +29,15 @@ def expired_listings(listings: DataFrame) -> DataFrame:
 def organisation_listing_counts(listings: DataFrame) -> DataFrame:
     """Per (source, organisation): listings, open listings and dense rank by listings within the source.
 
-    The rank runs over the aggregated counts (one row per organisation of a
-    source, bounded by the number of lenders, not by rows), so the listings are
-    scanned and reduced once.
+    The rank runs over the distinct listing counts of a source, which are few
+    even where almost every organisation is listed once.
     """
     counts = listings.groupBy("source", "organisation").agg(
         F.count("*").alias("listings"), F.count_if(_open()).alias("open_listings")
     )
     rank = F.dense_rank().over(Window.partitionBy("source").orderBy(F.col("listings").desc()))
-    return counts.select("source", "organisation", "listings", "open_listings", rank.cast("int").alias("rank"))
+    ranks = counts.select("source", "listings").distinct().withColumn("rank", rank.cast("int"))
+    return counts.join(ranks, ["source", "listings"]).select("source", "organisation", "listings", "open_listings", "rank")
 
 
 def location_summary(listings: DataFrame) -> DataFrame:

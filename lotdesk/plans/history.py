@@ -3,14 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lotdesk.feeds import BANK_E, DEFAULT_AS_OF, FEEDS
-from lotdesk.functions.names import snapshot_date_of
 from lotdesk.operators import history, quality
+from lotdesk.operators.conform import rows_of_days
 from lotdesk.session import ensure_checkpoint_dir
 from lotdesk.sources import tables
 
@@ -60,23 +58,15 @@ def approx_lead_time_quantiles(spark: SparkSession, data_dir: str, as_of: dt.dat
 def snapshot_diff_latest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per feed, ids added, removed, kept and changed between its two newest snapshots.
 
-    The two days come from the id-day table; their files (two days' worth of
-    paths, found in one job over the ``file_path`` column) are then pushed into
-    the record scans as an ``IN`` filter.
+    The two days are found from the file names of rows with an id (two narrow
+    columns); only those days' records are then read.
     """
     rows = tables.all_feed_rows(spark, data_dir)
-    pair = history.snapshot_pair(_days(spark, data_dir, as_of))
-    days = pair.select("feed", F.explode(F.array("latest", "previous")).alias("snapshot_date"))
-    files = reduce(
-        DataFrame.unionByName,
-        [rows[f.name].select(F.lit(f.name).alias("feed"), "file_path").distinct() for f in FEEDS],
-    ).withColumn("snapshot_date", snapshot_date_of("file_path"))
-    chosen: dict[str, list[str]] = {f.name: [] for f in FEEDS}
-    for r in files.join(F.broadcast(days), ["feed", "snapshot_date"], "left_semi").collect():
-        chosen[r.feed].append(r.file_path)
-    narrowed = {f.name: rows[f.name].where(F.col("file_path").isin(sorted(chosen[f.name]))) for f in FEEDS}
+    found = history.snapshot_pair(history.feed_history(rows, as_of, with_deadline=False)).collect()
+    days = {r.feed: [r.latest, r.previous] for r in found}
+    narrowed = {f.name: rows_of_days(f, rows[f.name], days.get(f.name, [])) for f in FEEDS}
     records = history.feed_history(narrowed, as_of, with_deadline=False, with_digest=True)
-    return history.snapshot_diff(records, pair)
+    return history.snapshot_diff(records, spark.createDataFrame(found, "feed string, latest date, previous date"))
 
 
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs over the combined listings: conform, combine, browse, alert and summarise.
 
 Every function here takes ``(spark, data_dir)`` plus keyword parameters and
-returns a lazy DataFrame. ``data_dir`` holds the landed tables as Parquet.
+returns a DataFrame. ``data_dir`` holds the landed tables as Parquet. Jobs whose
+result others read as files write it below ``out_root`` and return the stored rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,12 @@ from pyspark.sql import functions as F
 from lotdesk.feeds import ALBION, BANK_E, DEFAULT_AS_OF, IBBI, WEB3, Feed
 from lotdesk.operators import alerts, browse, conform, summaries
 from lotdesk.operators.ordering import number_rows
-from lotdesk.sources import tables
+from lotdesk.operators.snapshots import latest_snapshot_by_mtime, snapshot_files
+from lotdesk.plans import outputs
+from lotdesk.session import new_work_dir
+from lotdesk.sources import sinks, tables
+
+log = logging.getLogger(__name__)
 
 
 def _normalize(spark: SparkSession, data_dir: str, feed: Feed, as_of: dt.date) -> DataFrame:
@@ -48,9 +55,28 @@ def combined(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF)
     return listings
 
 
-def combine_latest_snapshots(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Latest snapshot of every loadable feed, conformed and unioned, with days left to each deadline."""
-    return combined(spark, data_dir, as_of)
+def combine_latest_snapshots(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None, by: str = "name"
+) -> DataFrame:
+    """Latest snapshot of every loadable feed, conformed and unioned, with days left to each deadline.
+
+    Writes the typed table and its CSV below ``out_root``, or nothing when no
+    feed can load, and returns the stored rows.
+    """
+    root = out_root or new_work_dir(spark, "combined")
+    if outputs.write_combined_snapshot(spark, data_dir, root, as_of, by) is None:
+        return conform.empty_listings(spark)
+    return sinks.read_combined(spark, root, as_of)
+
+
+def combine_by_file_time(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """As ``combine_latest_snapshots``, with each feed's most recently modified snapshot; logs where that differs."""
+    choices = latest_snapshot_by_mtime(snapshot_files(tables.landed_files(spark, data_dir)), as_of)
+    for r in choices.where("differs").collect():
+        log.warning("feed %s: snapshot of %s was modified last, the newest is of %s", r.feed, r.mtime_date, r.name_date)
+    return combine_latest_snapshots(spark, data_dir, as_of, out_root, by="mtime")
 
 
 def bank_e_due_this_week(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -64,8 +90,10 @@ def bank_e_due_this_week(spark: SparkSession, data_dir: str, as_of: dt.date = DE
 
 
 def audit_dates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Per source, rows whose deadline is missing or unparseable (they stay in the table)."""
-    return conform.audit_dates(combined(spark, data_dir, as_of))
+    """Per source, rows whose deadline is missing or unparseable (they stay in the table); logs each such source."""
+    audit = sinks.store(conform.audit_dates(combined(spark, data_dir, as_of)), new_work_dir(spark, "date_audit"))
+    conform.warn_bad_dates(audit.collect())
+    return audit
 
 
 def distinct_sources(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -107,20 +135,36 @@ def browse_listings(
 
 
 def upcoming_alerts(
-    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, days_threshold: int = alerts.DEFAULT_THRESHOLD
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, days_threshold: int = alerts.DEFAULT_THRESHOLD,
+    out_root: str | None = None,
 ) -> DataFrame:
-    """Alert attachment rows with their urgency rank."""
-    return alerts.upcoming_alerts(combined(spark, data_dir, as_of), days_threshold)
+    """Alert rows with their urgency rank, also written as the attachment ``upcoming_auctions.csv``."""
+    root = out_root or new_work_dir(spark, "upcoming")
+    due = sinks.store(alerts.upcoming_alerts(combined(spark, data_dir, as_of), days_threshold), f"{root}/rows")
+    sinks.export_csv(alerts.sort_by_urgency(due.drop("urgency_rank")), f"{root}/upcoming_auctions.csv")
+    return due
 
 
-def alert_digest(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """One outbox row per sendable subscription."""
-    return alerts.alert_digest(combined(spark, data_dir, as_of), tables.subscriptions(spark, data_dir), as_of)
+def alert_digest(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """One outbox row per sendable subscription; writes the outbox and its attachments."""
+    root = out_root or new_work_dir(spark, "alerts")
+    listings = sinks.store(combined(spark, data_dir, as_of).where("days_until_submission >= 0"), f"{root}/open_listings")
+    subs = tables.subscriptions(spark, data_dir)
+    sinks.write_attachments(alerts.alerts_per_subscription(listings, subs), f"{root}/attachments")
+    return sinks.store(alerts.alert_digest(listings, subs, as_of), f"{root}/outbox")
 
 
-def alerts_per_subscription(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Attachment rows of every sendable subscription, within its own threshold."""
-    return alerts.alerts_per_subscription(combined(spark, data_dir, as_of), tables.subscriptions(spark, data_dir))
+def alerts_per_subscription(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """Attachment rows of every sendable subscription, within its own threshold; writes one attachment for each."""
+    root = out_root or new_work_dir(spark, "attachments")
+    wanted = alerts.alerts_per_subscription(combined(spark, data_dir, as_of), tables.subscriptions(spark, data_dir))
+    rows = sinks.store(wanted, f"{root}/rows")
+    sinks.write_attachments(rows, f"{root}/attachments")
+    return rows
 
 
 def validate_recipients(spark: SparkSession, data_dir: str) -> DataFrame:

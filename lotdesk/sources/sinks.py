@@ -10,6 +10,7 @@ anything that exists.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from lotdesk.feeds import DISPLAY_NAMES, LISTING_COLUMNS, LISTING_SCHEMA
 from lotdesk.functions.display import coerce_days, to_display
 from lotdesk.functions.names import folder_of
-from lotdesk.sources.versions import RUN_COLUMN, new_run_id, newest_runs
+from lotdesk.sources.versions import RUN_COLUMN, child_names, new_run_id, newest_runs
 
 # CSV dialect of exported listings: header row, doubled quotes, no trimming,
 # null as an empty field and an empty string as "".
@@ -27,8 +28,13 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-# Marker a reader gives a quoted empty field, so "" and null stay distinct.
-_EMPTY_MARK = "\u0001"
+
+
+def store(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path`` and read it back with the same columns."""
+    writer = df.write.mode("errorifexists")
+    (writer.partitionBy(*partition_by) if partition_by else writer).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def write_raw_snapshots(snapshots: DataFrame, root: str, run_id: str | None = None) -> str:
@@ -67,7 +73,8 @@ def write_combined(listings: DataFrame, root: str, as_of: dt.date, run_id: str |
     typed = listings.withColumns({"as_of": F.lit(as_of), RUN_COLUMN: F.lit(run_id)})
     typed.write.mode("append").partitionBy("as_of", RUN_COLUMN).parquet(f"{root}/combined")
     csv_path = f"{root}/exports/{run_id}/combined_auctions_{as_of:%Y%m%d}.csv"
-    export_csv(listings, csv_path)
+    stored = listings.sparkSession.read.schema(LISTING_SCHEMA).parquet(f"{root}/combined/as_of={as_of}/{RUN_COLUMN}={run_id}")
+    export_csv(stored, csv_path)
     return csv_path
 
 
@@ -96,12 +103,11 @@ def read_display_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Dates are ``DD-MM-YYYY`` (``-`` is null); day texts are read as numbers and
     cut to integers (``3`` and ``3.0`` give 3, anything else null); empty fields
-    are null and quoted empty fields are empty strings.
+    are null, quoted or not.
     """
     schema = ", ".join(f"`{n}` string" for n in DISPLAY_NAMES)
-    raw = spark.read.options(**CSV_OPTIONS, multiLine="true", emptyValue=_EMPTY_MARK).schema(schema).csv(path)
-    unmarked = [F.when(F.col(f"`{n}`") == _EMPTY_MARK, F.lit("")).otherwise(F.col(f"`{n}`")) for n in DISPLAY_NAMES]
-    texts = raw.select(*[u.alias(c) for u, c in zip(unmarked, LISTING_COLUMNS)])
+    raw = spark.read.options(**CSV_OPTIONS, multiLine="true").schema(schema).csv(path)
+    texts = raw.select(*[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(c) for n, c in zip(DISPLAY_NAMES, LISTING_COLUMNS)])
     return texts.withColumns(
         {
             "deadline": F.try_to_date(F.nullif(F.col("deadline"), F.lit("-")), "dd-MM-yyyy"),
@@ -110,6 +116,19 @@ def read_display_csv(spark: SparkSession, path: str) -> DataFrame:
     ).select(*LISTING_COLUMNS)
 
 
+def open_newest_combined(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported table whose file name carries the greatest date, with that date as ``combined_date``.
+
+    Raises ``FileNotFoundError`` when the folder holds no combined table.
+    """
+    found = [re.fullmatch(r"combined_auctions_([0-9]{8})\.csv", name) for name in child_names(spark, folder)]
+    newest = max((m[1] for m in found if m), default=None)
+    if newest is None:
+        raise FileNotFoundError(f"{folder} holds no combined table")
+    rows = read_display_csv(spark, f"{folder}/combined_auctions_{newest}.csv")
+    return rows.select(F.lit(dt.datetime.strptime(newest, "%Y%m%d").date()).alias("combined_date"), *LISTING_COLUMNS)
+
+
 def write_attachments(rows: DataFrame, root: str) -> None:
     """One display-form CSV attachment per subscription (``subscription_id=<id>/``), by ascending days."""
     # Range partitioning (ties broken by id) spreads one busy subscription over

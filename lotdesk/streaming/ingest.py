@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotdesk.feeds import DEFAULT_AS_OF, FEEDS, LISTING_COLUMNS, LISTING_SCHEMA
 from lotdesk.functions.dates import days_until
 from lotdesk.functions.names import snapshot_date_of
-from lotdesk.operators.conform import conform
+from lotdesk.operators.conform import conform, rows_of_days
 from lotdesk.session import new_work_dir
 from lotdesk.streaming.common import read_batches, read_table_stream, run_available, write_batch
 from lotdesk.streaming.validate import run_file_checks
@@ -44,7 +44,7 @@ def publish_latest(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
 
     The newest day of each feed comes from the file checks (one row per file);
     stored rows are partitioned by snapshot date, so only that day's partitions
-    are read, and only the files of loadable feeds are kept.
+    are read, and feeds with a failing file are left out.
     """
     checks = read_batches(
         spark,
@@ -55,16 +55,13 @@ def publish_latest(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     newest = eligible.withColumn("_newest", F.max("snapshot_date").over(Window.partitionBy("feed"))).where(
         F.col("snapshot_date") == F.col("_newest")
     )
-    chosen = newest.select("feed", "snapshot_date", "file_path", "problem").collect()
-    failing = {r.feed for r in chosen if r.problem is not None}
+    chosen = {r.feed: r for r in newest.groupBy("feed", "snapshot_date").agg(F.count("problem").alias("problems")).collect()}
     frames = []
     for f in FEEDS:
-        files = sorted(r.file_path for r in chosen if r.feed == f.name)
-        if not files or f.name in failing:
-            continue
-        day = next(r.snapshot_date for r in chosen if r.feed == f.name)
-        stored = read_batches(spark, f"{root}/rows/{f.name}", STORED_SCHEMA)
-        frames.append(stored.where((F.col("snapshot_date") == F.lit(day)) & F.col("file_path").isin(files)))
+        if f.name in chosen and not chosen[f.name].problems:
+            day = chosen[f.name].snapshot_date
+            stored = read_batches(spark, f"{root}/rows/{f.name}", STORED_SCHEMA)
+            frames.append(rows_of_days(f, stored.where(F.col("snapshot_date") == F.lit(day)), [day]))
     if not frames:
         return spark.createDataFrame([], LISTING_SCHEMA)
     rows = frames[0]

@@ -103,13 +103,17 @@ def test_alerts_per_subscription_matches_brute_force(spark):
     days = [0, 0, 1, 3, 5, 7, 8, 30, -2, None]
     df = listings(spark, [(f"a{i}", "X", d) for i, d in enumerate(days)])
     # Addresses below are made up for the test.
-    s = subs(spark, [(1, "s@x", "a@example.com", 0), (2, "s@x", "b@example.com", None), (3, "s@x", "c@example.com", 30)])
-    for limit in (1_000_000, 0):
-        got = sorted((r.subscription_id, r.auction_id) for r in alerts.alerts_per_subscription(df, s, limit).collect())
-        want = sorted(
-            (sid, f"a{i}") for sid, t in ((1, 0), (2, 7), (3, 30)) for i, d in enumerate(days) if d is not None and 0 <= d <= t
-        )
-        assert got == want
+    s = subs(spark, [(1, "s@x", "a@example.com", 0), (2, "s@x", "b@example.com", None), (3, "s@x", "c@example.com", 30), (4, "s@x", "d@example.com", 1_000_000_000)])
+    got = sorted((r.subscription_id, r.auction_id) for r in alerts.alerts_per_subscription(df, s).collect())
+    want = sorted(
+        (sid, f"a{i}")
+        for sid, t in ((1, 0), (2, 7), (3, 30), (4, 1_000_000_000))
+        for i, d in enumerate(days)
+        if d is not None and 0 <= d <= t
+    )
+    assert got == want
+    counts = {r.subscription_id: r.due_count for r in alerts.alert_digest(df, s, AS_OF).collect()}
+    assert counts == {sid: sum(w[0] == sid for w in want) for sid in (1, 2, 3, 4)}
 
 
 def test_recipient_directory_ignores_case(spark):

@@ -1,4 +1,8 @@
 import datetime as dt
+
+import pytest
+
+from lotdesk.feeds import LISTING_SCHEMA
 import json
 
 from lotdesk.operators import landing
@@ -60,8 +64,10 @@ def test_combined_outputs_replace_the_day_and_read_back(spark, sf001, scratch):
     for _ in range(2):
         csv_path = outputs.write_combined_snapshot(spark, sf001, root, as_of)
     typed = sinks.read_combined(spark, root, as_of)
-    want = sorted(map(repr, listings.combine_latest_snapshots(spark, sf001, as_of).collect()))
+    want = sorted(map(repr, listings.combined(spark, sf001, as_of).collect()))
     assert sorted(map(repr, typed.collect())) == want
+    # Empty texts come back from a CSV as null.
+    want = sorted(map(repr, typed.replace("", None).collect()))
     assert csv_path.endswith("/combined_auctions_20250630.csv")
     assert sinks.read_display_csv(spark, csv_path).count() == len(want)
     assert sorted(map(repr, sinks.read_display_csv(spark, csv_path).collect())) == want
@@ -149,3 +155,26 @@ def test_command_line_combine(spark, sf001, scratch):
 
     assert main(["combine", "--data-dir", sf001, "--out", f"{scratch}/out", "--as-of", "2025-06-30"]) == 0
     assert sinks.read_combined(spark, f"{scratch}/out", dt.date(2025, 6, 30)).count() > 0
+
+
+def test_newest_combined_table_is_found_by_its_name(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        sinks.open_newest_combined(spark, scratch)
+    for day in (30, 12):
+        row = ("1", f"of {day}", "", dt.date(2025, 7, 2), None, "-", None, "IBBI", 32 - day)
+        sinks.export_csv(spark.createDataFrame([row], LISTING_SCHEMA), f"{scratch}/combined_auctions_202506{day}.csv")
+    got = sinks.open_newest_combined(spark, scratch).collect()
+    assert list(map(tuple, got)) == [(dt.date(2025, 6, 30), "1", "of 30", None, dt.date(2025, 7, 2), None, "-", None, "IBBI", 2)]
+
+
+def test_jobs_write_what_they_return(spark, sf001, scratch):
+    from lotdesk.plans import listings, pages
+
+    outbox = listings.alert_digest(spark, sf001, out_root=f"{scratch}/alerts")
+    sent = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"').csv(f"{scratch}/alerts/attachments")
+    counts = {r.subscription_id: r["count"] for r in sent.groupBy("subscription_id").count().collect()}
+    assert counts == {r.subscription_id: r.due_count for r in outbox.where("due_count > 0").collect()}
+    due = listings.upcoming_alerts(spark, sf001, out_root=f"{scratch}/due")
+    assert sinks.read_display_csv(spark, f"{scratch}/due/upcoming_auctions.csv").count() == due.count() > 0
+    rows = pages.collect_bank_e_snapshot(spark, sf001, f"{scratch}/bank_e")
+    assert spark.read.parquet(f"{scratch}/bank_e/rows").count() == rows.count() > 0

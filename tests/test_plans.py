@@ -11,14 +11,14 @@ def formatted(df, capsys):
 
 
 def test_combine_is_scans_and_projections_only(spark, sf001, capsys):
-    plan = formatted(listings.combine_latest_snapshots(spark, sf001), capsys)
+    plan = formatted(listings.combined(spark, sf001), capsys)
     assert "Exchange" not in plan
     assert not re.search(r"Python|ArrowEval|MapInArrow|BatchEvalPython", plan)
     assert len(re.findall(r"PushedFilters: \[[^\n]*file_path", plan)) == 4
 
 
 def test_combine_reads_only_the_columns_it_needs(spark, sf001, capsys):
-    plan = formatted(listings.combine_latest_snapshots(spark, sf001), capsys)
+    plan = formatted(listings.combined(spark, sf001), capsys)
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert len(schemas) == 4
     read = ",".join(schemas)
