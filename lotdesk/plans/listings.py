@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotdesk.feeds import ALBION, BANK_E, DEFAULT_AS_OF, IBBI, WEB3, Feed
-from lotdesk.operators import alerts, browse, conform, summaries
+from lotdesk.operators import alerts, browse, conform, snapshots, summaries
 from lotdesk.operators.ordering import number_rows
-from lotdesk.operators.snapshots import latest_snapshot_by_mtime, snapshot_files
 from lotdesk.plans import outputs
 from lotdesk.session import new_work_dir
 from lotdesk.sources import sinks, tables
@@ -73,7 +72,7 @@ def combine_by_file_time(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
 ) -> DataFrame:
     """As ``combine_latest_snapshots``, with each feed's most recently modified snapshot; logs where that differs."""
-    choices = latest_snapshot_by_mtime(snapshot_files(tables.landed_files(spark, data_dir)), as_of)
+    choices = snapshots.latest_snapshot_by_mtime(snapshots.snapshot_files(tables.landed_files(spark, data_dir)), as_of)
     for r in choices.where("differs").collect():
         log.warning("feed %s: snapshot of %s was modified last, the newest is of %s", r.feed, r.mtime_date, r.name_date)
     return combine_latest_snapshots(spark, data_dir, as_of, out_root, by="mtime")

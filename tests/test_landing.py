@@ -1,10 +1,9 @@
 import datetime as dt
+import json
 
 import pytest
 
 from lotdesk.feeds import LISTING_SCHEMA
-import json
-
 from lotdesk.operators import landing
 from lotdesk.sources import sinks
 
