@@ -9,11 +9,13 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer, pre_tokenizers
 
-# A blank before visible text always starts a new piece in the tokenizers' own splitting.
-_PIECES = re.compile(r" (?=\S)")
+_LATIN = "[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]"
 
-# A word of Latin letters and the punctuation after it, which the tokenizers split from it.
-_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f]+)([!-/:-@\\[-`{-~]*)\\Z")
+# The tokenizers always start a new piece at a blank before a letter, after a run of letters
+# and after a single line end. A word of Latin letters, with the blank before it, is one piece;
+# whatever lies between two words is another.
+_PIECES = re.compile(f"(?s: ?{_LATIN}++(?![^\\x00-\\x7f])|.+?(?= {_LATIN}|(?<=\\S\\n){_LATIN}|\\Z))")
+_WORD = re.compile(f" ?{_LATIN}+\\Z")
 
 
 class _Spelling(dict):
@@ -29,13 +31,14 @@ class _Spelling(dict):
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Tokenizers that split at blanks before merging encode each piece alone, so
-    natural text, which repeats its words, needs each distinct piece encoded once.
+    Tokenizers that split texts into words before merging encode each word alone,
+    so natural text, which repeats its words, needs each distinct one merged once.
     At most ``remembered`` pieces of up to 64 characters are kept. Texts holding
-    one of the tokenizer's added tokens are encoded in one go.
+    one of the tokenizer's added tokens are encoded in one go, and so are all texts
+    if the merge table spells words in a way unknown here.
     """
 
-    def __init__(self, tokenizer_file: str, remembered: int = 250_000):
+    def __init__(self, tokenizer_file: str, remembered: int = 400_000):
         # A Spark task has one core; threads of the tokenizer would wait for each other.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -44,20 +47,20 @@ class PieceEncoder:
         self._added = re.compile("|".join(map(re.escape, added)), re.I) if added else None
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
-        self._marks: dict[str, bytes] = {}
         self._model = self._tokenizer.model
         self._word = self._word_form()
 
     def _word_form(self):
-        """How the merge table spells a blank and a word of Latin letters, or None if it can't be told.
+        """How the merge table spells a word of Latin letters and the blank before it, or None if it can't be told.
 
         Such a word needs no splitting and can go straight to the merge table.
         """
         spelling = _Spelling()
-        probes = ["the", "Straight", "MERGE", "zxqvhandle", "a", "Is", "unbelievably", "\u00e9t\u00e9", "\u00dcber", "ni\u00f1o"]
-        wanted = self._direct([" " + p for p in probes])
-        bytewise = lambda w: w if w.isascii() else w.translate(spelling)
-        for form in (lambda w: "\u0120" + bytewise(w), bytewise, lambda w: bytewise(w.lower())):
+        words = ["the", "Straight", "MERGE", "zxqvhandle", "a", "Is", "unbelievably", "\u00e9t\u00e9", "\u00dcber", "ni\u00f1o"]
+        probes = words + [" " + w for w in words]
+        wanted = self._direct(probes)
+        bytewise = lambda w: w if w.isascii() and w[0] != " " else w.translate(spelling)
+        for form in (bytewise, lambda w: bytewise(w.lstrip(" ")), lambda w: bytewise(w.lstrip(" ").lower())):
             if [self._merged(form(p)) for p in probes] == wanted:
                 return form
         return None
@@ -73,35 +76,28 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         if len(self._known) + len(pieces) > self._remembered:
             self._known.clear()
-            self._marks = {}
-        other, known, word, merged, marks = [], self._known, self._word, self._merged, self._marks
+        other, known, word, merged = [], self._known, self._word, self._merged
         for piece in pieces.difference(known):
-            found = word and _WORD.match(piece)
-            if found:
-                letters, mark = found.groups()
-                known[piece] = merged(word(letters)) + (marks.get(mark) or self._mark(mark)) if mark else merged(word(letters))
+            if _WORD.match(piece):
+                known[piece] = merged(word(piece))
             else:
                 other.append(piece)
-        known.update(zip(other, self._direct([" " + p for p in other])))
-
-    def _mark(self, text: str) -> bytes:
-        self._marks[text] = self._direct([text])[0]
-        return self._marks[text]
+        known.update(zip(other, self._direct(other)))
 
     def encode(self, text: str) -> bytes:
-        if self._added and self._added.search(text):
+        if not self._word or (self._added and self._added.search(text)):
             return self._direct([text])[0]
-        first, *pieces = _PIECES.split(text)
+        pieces = _PIECES.findall(text)
         known = self._known
         try:
-            rest = b"".join(map(known.__getitem__, pieces))
+            return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             self._learn(set(pieces))
-            rest = b"".join(map(known.__getitem__, pieces))
+            ids = b"".join(map(known.__getitem__, pieces))
             for piece in pieces:
                 if len(piece) > 64:
                     known.pop(piece, None)
-        return self._direct([first])[0] + rest
+            return ids
 
 
 @lru_cache(maxsize=2)
