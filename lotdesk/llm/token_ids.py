@@ -59,7 +59,8 @@ class PieceEncoder:
         words = ["the", "Straight", "MERGE", "zxqvhandle", "a", "Is", "unbelievably", "\u00e9t\u00e9", "\u00dcber", "ni\u00f1o"]
         probes = words + [" " + w for w in words]
         wanted = self._direct(probes)
-        bytewise = lambda w: w if w.isascii() and w[0] != " " else w.translate(spelling)
+        blank = " ".translate(spelling)
+        bytewise = lambda w: w.replace(" ", blank) if w.isascii() else w.translate(spelling)
         for form in (bytewise, lambda w: bytewise(w.lstrip(" ")), lambda w: bytewise(w.lstrip(" ").lower())):
             if [self._merged(form(p)) for p in probes] == wanted:
                 return form
