@@ -9,13 +9,46 @@ some stretch agree, substitutions included. All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from functools import lru_cache, reduce
+from itertools import chain, combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotdesk.llm.shared import bounded_broadcast, stored
 
-# 1: the token at this position is hashed, 0: it is ignored.
-MASKS = ("110100110111", "111011001011")
+
+@lru_cache
+def masks_for(length: int, misses: int, most: int = 3) -> tuple[str, ...]:
+    """Masks of which one fits ``length`` aligned tokens wherever ``misses`` of them differ.
+
+    1 stands for a token that is hashed, 0 for one that is ignored. Of all numbers
+    of visible tokens the largest is taken for which at most ``most`` masks hit
+    every possible choice of differing tokens, so chance hits are few.
+    """
+    # A long stretch has a part of 15 to 29 tokens with no more than its share of the misses.
+    parts = max(1, length // 15)
+    length, misses = length // parts, misses // parts
+    choices = list(combinations(range(length), misses))
+    spared = [sum(1 << n for n, choice in enumerate(choices) if at not in choice) for at in range(length)]
+    best: tuple[str, ...] = ()
+    for visible in range(1, length - misses + 1):
+        hit_by: dict[str, int] = {}
+        for places in combinations(range(length), visible):
+            mask = "".join("01"[at in places] for at in range(places[0], places[-1] + 1))
+            hit = (1 << len(choices)) - 1
+            for at in places:
+                hit &= spared[at]
+            hit_by[mask] = hit_by.get(mask, 0) | hit
+        found, left = [], (1 << len(choices)) - 1
+        while left and len(found) < most:
+            found.append(max(hit_by, key=lambda mask: (hit_by[mask] & left).bit_count()))
+            left &= ~hit_by[found[-1]]
+        if left:
+            break
+        best = tuple(found)
+    return best
 
 
 def tokens(text: Column) -> Column:
@@ -26,36 +59,42 @@ def tokens(text: Column) -> Column:
 
 def seeds(rows: DataFrame, key: str, masks: tuple[str, ...]) -> DataFrame:
     """One row per window and mask of every text: ``key``, at (first token) and seed."""
-    width = len(masks[0])
     hashed = []
-    for number, mask in enumerate(masks):
+    for mask in masks:
         seen = ", ".join(f"h[i + {at}]" for at, bit in enumerate(mask) if bit == "1")
-        hashed.append(f"transform(sequence(0, size(h) - {width}), i -> xxhash64({number}, {seen}))")
+        hashed.append(f"transform(h, (w, i) -> if(i + {len(mask)} <= words, xxhash64({int(mask, 2)}, {seen}), null))")
     return (
         rows.select(key, F.transform(tokens(F.col("text")), lambda w: F.xxhash64(w)).alias("h"))
-        .where(F.size("h") >= width)
-        .select(key, (F.size("h") - width + 1).alias("windows"), F.posexplode(F.expr(f"concat({', '.join(hashed)})")).alias("place", "seed"))
-        .select(key, (F.col("place") % F.col("windows")).alias("at"), "seed")
+        .select(key, "h", F.size("h").alias("words"))
+        .select(key, "words", F.posexplode(F.expr(f"concat({', '.join(hashed)})")).alias("place", "seed"))
+        .where("seed is not null")
+        .select(key, (F.col("place") % F.col("words")).alias("at"), "seed")
     )
 
 
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, stretch: int = 15, agreement: float = 0.8,
-    broadcast_rows: int = 1_000_000,
+    documents: DataFrame, benchmark: DataFrame, stretch: int = 15, agreement: float = 0.8, broadcast_rows: int = 1_000_000
 ) -> DataFrame:
     """Benchmark items found in documents: doc_id, item_id, doc_start, item_start, length, matched.
 
     A document holds an item when, in some stretch of ``stretch`` aligned tokens
     (or the whole item, if shorter), at least the share ``agreement`` is equal.
     One row is returned for each such document and item, with the best aligned
-    stretch. Texts shorter than a mask cannot be hit; null texts count as empty.
+    stretch. Null texts count as empty, and an empty item is in no document.
     doc_id and item_id must be unique; other columns are ignored.
     """
     items = benchmark.select("item_id", "text").where("item_id is not null")
-    wanted = stored(seeds(items, "item_id", masks).withColumnRenamed("at", "item_at"), "benchmark_seeds")
+    # Items below the stretch have masks of their own; only those of lengths that occur are laid over the documents.
+    length = F.least(F.lit(stretch), F.size(tokens(F.col("text"))))
+    lengths = {stretch} | {r["n"] for r in items.select(length.alias("n")).distinct().collect() if r["n"]}
+    masks = {n: masks_for(n, n - ceil(n * agreement)) for n in sorted(lengths)}
+    wanted = stored(
+        reduce(DataFrame.union, [seeds(items.where(length == n), "item_id", own) for n, own in masks.items()]).withColumnRenamed("at", "item_at"),
+        "benchmark_seeds",
+    )
     # Windows of frequent phrases stay, so a hit is lost to nothing; equal alignments are merged at once.
     hits = stored(
-        seeds(documents.select("doc_id", "text"), "doc_id", masks).join(bounded_broadcast(wanted, broadcast_rows), "seed")
+        seeds(documents.select("doc_id", "text"), "doc_id", tuple(dict.fromkeys(chain(*masks.values())))).join(bounded_broadcast(wanted, broadcast_rows), "seed")
         .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(),
         "seed_hits",
     )
