@@ -37,16 +37,28 @@ _OTHER_TAGS = frozenset("head nav footer aside form button select svg canvas obj
 _OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promotion recommended related search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget".split()
+    "subscribe toolbar widget hidden".split()
 )
+# Elements around a page or its article, whatever their names say.
+_PAGE_TAGS = frozenset("html body main article".split())
+_STYLE = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*"|'[^']*')""", re.I)
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b|\brole=main\b")
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
+def _hidden(attributes: str) -> bool:
+    """Whether an element is not shown: by attribute, by a class of that name or by its style."""
+    if "hidden" in attributes and re.search(r"""(?:^|\s)(?:hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true)""", _STYLE.sub("", attributes)):
+        return True
+    return "display" in attributes and re.search(r"display:\s*none", attributes) is not None
+
+
 def _label(name: str, attributes: str) -> str:
     """Tag name with the letters of its class, id and role; ``!`` marks what is no article text."""
-    words = [w for m in _NAMES.findall(attributes) for w in re.findall("[a-z]+", "".join(m).lower())] if attributes else []
-    other = name in _OTHER_TAGS or not _OTHER_WORDS.isdisjoint(words) or re.search(r"\bhidden\b|display:\s*none", attributes)
+    names = " ".join("".join(m).lower() for m in _NAMES.findall(attributes)) if attributes else ""
+    words = re.findall("[a-z]+", names)
+    # Only whole names count: "has-sidebar" is no sidebar.
+    other = name not in _PAGE_TAGS and (name in _OTHER_TAGS or not _OTHER_WORDS.isdisjoint(names.split()) or _hidden(attributes))
     main = " role=main" if "role" in attributes and "main" in words else ""
     return ("!" if other else "") + ".".join([name, *words]) + main
 

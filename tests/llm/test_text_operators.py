@@ -27,6 +27,13 @@ def test_articles_are_found_with_and_without_article_tags(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found)
 
 
+def test_names_that_only_contain_an_excluded_word_keep_the_article(spark):
+    page = '<body class="has-sidebar overflow-hidden"><article class="post comments-open"><p style="overflow: hidden">text {0}</p><div class="box share">x{0}</div></article><div class=sidebar>s{0}</div>'
+    rows = [(i, f"http://n.example/{i}", page.format(i)) for i in range(3)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in found} == {i: f"text {i}" for i in range(3)}
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     item, title = ["li", "#", "/li"], ["h1", "#", "/h1"]
     one = page_wrappers.folded(["ul", *item, *item, "/ul"])
