@@ -186,7 +186,7 @@ def article_slots(wrapper: list, slots: dict[str, dict]) -> list[str]:
     """The slots that hold a host's articles.
 
     ``slots`` has chars, links (characters in links) and constant (the same text
-    on several pages) by path. Hosts that mark articles are taken at their word;
+    on different pages) by path. Hosts that mark articles are taken at their word;
     on others the repeated slot with most text names the article's element.
     """
     repeated = slots_of(wrapper)
@@ -202,7 +202,7 @@ def article_slots(wrapper: list, slots: dict[str, dict]) -> list[str]:
     return [p for p in varying if p == best or p.startswith(element + "/")]
 
 
-_SLOTS = "host string, wrapper string, path string, chars long, links long, pages long, low long, high long"
+_SLOTS = "host string, wrapper string, path string, chars long, links long, pages long, low long, high long, first_page long, last_page long"
 
 
 def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
@@ -217,10 +217,10 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
         slots: dict[str, dict[str, list[int]]] = {}
 
         def partial() -> pa.RecordBatch:
-            rows = [(h, json.dumps(w), None, None, None, None, None, None) for h, w in wrappers.items()]
+            rows = [(h, json.dumps(w), *[None] * 8) for h, w in wrappers.items()]
             rows += [(h, None, p, *numbers) for h, own in slots.items() for p, numbers in own.items()]
-            kinds = [pa.string()] * 3 + [pa.int64()] * 5
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["host", "wrapper", "path", "chars", "links", "pages", "low", "high"])
+            kinds = [pa.string()] * 3 + [pa.int64()] * 7
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=[c.split()[0] for c in _SLOTS.split(", ")])
 
         for batch in batches:
             for host, html in zip(batch.column("host").to_pylist(), batch.column("html")):
@@ -238,9 +238,12 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
                 stream = folded(stream)
                 wrappers[host] = aligned(wrappers[host], stream) if host in wrappers else stream
                 own = slots.setdefault(host, {})
+                page = zlib.crc32(repr([(path, numbers[2]) for path, numbers in texts.items()]).encode(errors="replace"))
                 for path, (chars, links, mark) in texts.items():
-                    sums = own.setdefault(path, [0, 0, 0, mark, mark])
-                    own[path] = [sums[0] + chars, sums[1] + links, sums[2] + 1, min(sums[3], mark), max(sums[4], mark)]
+                    sums = own.setdefault(path, [0, 0, 0, mark, mark, page, page])
+                    own[path] = [
+                        sums[0] + chars, sums[1] + links, sums[2] + 1, min(sums[3], mark), max(sums[4], mark), min(sums[5], page), max(sums[6], page)
+                    ]
                 if len(wrappers) >= hosts_held:
                     yield partial()
                     wrappers.clear()
@@ -252,13 +255,15 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
         wrapper: list = []
         for text in rows["wrapper"].dropna():
             wrapper = aligned(wrapper, json.loads(text)) if wrapper else json.loads(text)
-        slots = {r.path: {"chars": r.chars, "links": r.links, "constant": r.pages > 1 and r.low == r.high} for r in rows[rows["path"].notna()].itertuples()}
+        # Copies of one page say nothing about what is the same on all pages.
+        slots = {r.path: {"chars": r.chars, "links": r.links, "constant": r.low == r.high and r.first_page != r.last_page} for r in rows[rows["path"].notna()].itertuples()}
         return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "main": [article_slots(wrapper, slots)]})
 
     learned = pages.select("host", "html").mapInArrow(learn, _SLOTS)
     # Equal partial wrappers count once, slots are summed: what is left of a host is small.
     summed = learned.groupBy("host", "wrapper", "path").agg(
-        F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high")
+        F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"),
+        F.min("first_page").alias("first_page"), F.max("last_page").alias("last_page"),
     )
     return summed.groupBy("host").applyInPandas(merge, "host string, wrapper string, main array<string>")
 

@@ -34,6 +34,13 @@ def test_names_that_only_contain_an_excluded_word_keep_the_article(spark):
     assert {r["page_id"]: r["text"] for r in found} == {i: f"text {i}" for i in range(3)}
 
 
+def test_copies_of_one_page_keep_their_text(spark):
+    page = "<body><div class=top>Site</div><div class=content><p>the only text</p><p>of this host</p></div></body>"
+    rows = [(i, f"http://c.example/{i}", page) for i in range(3)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in found} == {"the only text of this host"}
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     item, title = ["li", "#", "/li"], ["h1", "#", "/h1"]
     one = page_wrappers.folded(["ul", *item, *item, "/ul"])
