@@ -4,9 +4,10 @@ A page is read as a stream of structural tags and text slots. The streams of one
 host are aligned one after another: what agrees stays, a stretch that only some
 pages have becomes an optional group, one that follows itself a repeated group,
 and all text is a slot. The result is a union-free regular expression over tags,
-the host's wrapper. With the amount of text, the share of links and the constancy
-of every slot it tells where the host keeps its articles, and only those slots
-are read.
+the host's wrapper. It tells which elements repeat and so belong to an article
+instead of holding it. With the amount of text, the share of links and the
+constancy of every slot this gives the element that holds the article in each
+template of the host, a template being the slots that its pages have.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 import pandas as pd
@@ -43,6 +45,9 @@ _OTHER_WORDS = frozenset(
 _PAGE_TAGS = frozenset("html body main article".split())
 _STYLE = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*"|'[^']*')""", re.I)
 _ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b|\brole=main\b")
+_HEADER = re.compile(r"header\b|(?!body\b)\w+[.]header$")
+# Elements that are parts of a text and never the place of an article.
+_TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure figcaption table caption thead tbody tfoot tr td th".split())
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
@@ -162,51 +167,86 @@ def aligned(wrapper: list, stream: list) -> list:
     return out
 
 
-def slots_of(wrapper: list) -> dict[str, bool]:
-    """Paths of all text slots of a wrapper and whether each lies in a repeated group."""
-    found: dict[str, bool] = {}
+def repeated_elements(wrapper: list) -> set[str]:
+    """Paths of all elements that start in a repeated group of a wrapper."""
+    found: set[str] = set()
 
     def walk(items: list, stack: list[str], repeated: bool) -> None:
         for item in items:
             if isinstance(item, list):
                 walk(item[1] if isinstance(item[1], list) and item[0] == "+" else [item[1]], stack, repeated or item[0] == "+")
-            elif item == "#":
-                found["/".join(stack)] = found.get("/".join(stack), False) or repeated
             elif item[0] == "/":
-                if stack:
-                    stack.pop()
-            else:
+                # Optional groups may leave out one end of an element.
+                if item[1:] in stack:
+                    del stack[len(stack) - 1 - stack[::-1].index(item[1:]) :]
+            elif item != "#":
                 stack.append(item)
+                if repeated:
+                    found.add("/".join(stack))
 
     walk(wrapper, [], False)
     return found
 
 
-def article_slots(wrapper: list, slots: dict[str, dict]) -> list[str]:
-    """The slots that hold a host's articles.
+def known_slots(wrapper: list, slots: dict[str, dict], marked_weight: float = 4.0) -> dict[str, tuple[float, int, list[int]]]:
+    """The slots of a host that may hold article text: weight, depth and barriers by path.
+
+    ``slots`` has chars, links (characters in links), pages and constant (the same
+    text on different pages) by path. The weight is a page's mean text there, times
+    ``marked_weight`` inside an article or main element. Depth counts the outer
+    elements that can be an article's place, barriers are the depths of elements
+    that by their names hold something else.
+    """
+    repeated = repeated_elements(wrapper)
+    found = {}
+    for path, slot in slots.items():
+        steps = path.split("/")
+        article = next((n for n, step in enumerate(steps, 1) if re.match(r"article\b", step)), 0)
+        article = article or next((n for n, step in enumerate(steps, 1) if _ARTICLE.search(step)), 0)
+        barriers = [n for n, step in enumerate(steps, 1) if step[:1] == "!" or not article and _HEADER.match(step)]
+        if not article and (slot["constant"] or 2 * slot["links"] >= slot["chars"]):
+            continue
+        depth = article or next(
+            (n for n, step in enumerate(steps) if re.split(r"\W", step.lstrip("!"))[0] in _TEXT_TAGS or "/".join(steps[: n + 1]) in repeated), len(steps)
+        )
+        found[path] = (slot["chars"] / slot["pages"] * (marked_weight if article and not barriers else 1), depth, barriers)
+    return found
+
+
+def article_slots(known: dict[str, tuple[float, int, list[int]]], present: frozenset[str], most: float = 0.7) -> frozenset[str]:
+    """The article's slots in the template whose pages have text in the slots ``present``.
 
-    ``slots`` has chars, links (characters in links) and constant (the same text
-    on different pages) by path. Hosts that mark articles are taken at their word;
-    on others the repeated slot with most text names the article's element.
+    The article's place is the innermost element that holds the share ``most`` of
+    the text that varies. What is named as something else is left out, unless it
+    holds more than half of that text.
     """
-    repeated = slots_of(wrapper)
-    open_ = {p: s for p, s in slots.items() if "!" not in p}
-    marked = [p for p in open_ if _ARTICLE.search(p)]
-    if marked:
-        return marked
-    varying = {p: s for p, s in open_.items() if not s["constant"] and 2 * s["links"] < s["chars"] and not re.search(r"(?:^|/)header\b|[.]header\b", p)}
-    if not varying:
-        return []
-    best = max(varying, key=lambda p: (repeated.get(p, False), varying[p]["chars"]))
-    element = best.rpartition("/")[0]
-    return [p for p in varying if p == best or p.startswith(element + "/")]
+    here = {tuple(path.split("/")): known[path] for path in present if path in known}
+    barred: dict[tuple[str, ...], float] = {}
+    for steps, (weight, _, barriers) in here.items():
+        for n in barriers:
+            barred[steps[:n]] = barred.get(steps[:n], 0) + weight
+    total = sum(weight for weight, _, _ in here.values())
+    inside = {steps: slot for steps, slot in here.items() if all(2 * barred[steps[:n]] > total for n in slot[2])}
+    total = sum(weight for weight, _, _ in inside.values())
+    at = 0
+    while inside:
+        below: dict[str, float] = {}
+        for steps, (weight, depth, _) in inside.items():
+            if depth > at:
+                below[steps[at]] = below.get(steps[at], 0) + weight
+        best = max(below, key=below.get, default="")
+        if not below or below[best] < most * total:
+            break
+        inside = {steps: slot for steps, slot in inside.items() if len(steps) > at and steps[at] == best}
+        at += 1
+    return frozenset("/".join(steps) for steps in inside)
 
 
 _SLOTS = "host string, wrapper string, path string, chars long, links long, pages long, low long, high long, first_page long, last_page long"
 
 
 def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
-    """One row per host: host, wrapper (JSON) and main, the paths of its article slots.
+    """One row per host: host, wrapper and slots, what ``known_slots`` says of it (both JSON).
 
     Each task aligns the pages it reads into one wrapper per host, keeping at
     most ``hosts_held`` hosts at a time; only these partial wrappers and the sums
@@ -256,8 +296,8 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
         for text in rows["wrapper"].dropna():
             wrapper = aligned(wrapper, json.loads(text)) if wrapper else json.loads(text)
         # Copies of one page say nothing about what is the same on all pages.
-        slots = {r.path: {"chars": r.chars, "links": r.links, "constant": r.low == r.high and r.first_page != r.last_page} for r in rows[rows["path"].notna()].itertuples()}
-        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "main": [article_slots(wrapper, slots)]})
+        slots = {r.path: {"chars": r.chars, "links": r.links, "pages": r.pages, "constant": r.low == r.high and r.first_page != r.last_page} for r in rows[rows["path"].notna()].itertuples()}
+        return pd.DataFrame({"host": [rows["host"].iloc[0]], "wrapper": [json.dumps(wrapper)], "slots": [json.dumps(known_slots(wrapper, slots))]})
 
     learned = pages.select("host", "html").mapInArrow(learn, _SLOTS)
     # Equal partial wrappers count once, slots are summed: what is left of a host is small.
@@ -265,13 +305,13 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
         F.sum("chars").alias("chars"), F.sum("links").alias("links"), F.sum("pages").alias("pages"), F.min("low").alias("low"), F.max("high").alias("high"),
         F.min("first_page").alias("first_page"), F.max("last_page").alias("last_page"),
     )
-    return summed.groupBy("host").applyInPandas(merge, "host string, wrapper string, main array<string>")
+    return summed.groupBy("host").applyInPandas(merge, "host string, wrapper string, slots string")
 
 
-def article_text(html: str, main: frozenset[str]) -> str:
+def joined_text(events: Iterable[tuple[str, str, bool]], main: frozenset[str]) -> str:
     """Text of the slots ``main`` in page order: references decoded, blanks collapsed, blocks joined by one blank."""
     parts = []
-    for label, text, _ in text_slots(html):
+    for label, text, _ in events:
         if not text:
             parts.append(" ")
         elif label in main:
@@ -279,6 +319,11 @@ def article_text(html: str, main: frozenset[str]) -> str:
     return " ".join("".join(parts).split())
 
 
+def article_text(html: str, main: frozenset[str]) -> str:
+    """Text of a page's slots ``main``."""
+    return joined_text(text_slots(html), main)
+
+
 def extract_articles(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text, n_chars.
 
@@ -287,17 +332,24 @@ def extract_articles(pages: DataFrame) -> DataFrame:
     are ignored.
     """
     hosted = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
-    wrappers = stored(infer_wrappers(hosted).select("host", "main"), "wrappers")
+    wrappers = stored(infer_wrappers(hosted).select("host", "slots"), "wrappers")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = lru_cache(256)(json.loads)
+        chosen = lru_cache(4096)(lambda slots, present: article_slots(known(slots), present))
+
+        def read(html: str, slots: str) -> str:
+            events = list(text_slots(html))
+            return joined_text(events, chosen(slots, frozenset(label for label, text, _ in events if text and not text.isspace())))
+
         for batch in batches:
-            texts = [article_text(h.as_py() or "", frozenset(m.as_py() or ())) for h, m in zip(batch.column("html"), batch.column("main"))]
+            texts = [read(h.as_py() or "", m.as_py() or "{}") for h, m in zip(batch.column("html"), batch.column("slots"))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
                 names=["page_id", "url", "text", "n_chars"],
             )
 
     return (
-        hosted.join(wrappers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "main")
+        hosted.join(wrappers, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "slots")
         .mapInArrow(extract, "page_id long, url string, text string, n_chars long")
     )

@@ -41,6 +41,20 @@ def test_copies_of_one_page_keep_their_text(spark):
     assert {r["text"] for r in found} == {"the only text of this host"}
 
 
+def test_every_template_of_a_host_has_its_article(spark):
+    top = "<body class=widget><div class=top>Site</div><div class=date>{0}</div>"
+    marked = top + "<article><h1>A{0}</h1><p>marked text {0}</p></article>"
+    plain = top + "<div class=story><h2>B{0}</h2><div class=part>first plain part {0}</div><div class=rest><p>second plain part {0}</p></div></div>"
+    named = top + "<div class='widget'><h2>C{0}</h2><p>all text of this page is in a widget {0}</p></div><div class=comments>ok {0}</div>"
+    rows = [(10 * k + i, f"http://t.example/{k}/{i}", page.format(i)) for k, page in enumerate((marked, plain, named)) for i in range(4)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    texts = {r["page_id"]: r["text"] for r in found}
+    for i in range(4):
+        assert texts[i] == f"A{i} marked text {i}"
+        assert texts[10 + i] == f"B{i} first plain part {i} second plain part {i}"
+        assert texts[20 + i] == f"C{i} all text of this page is in a widget {i}"
+
+
 def test_alignment_makes_optional_and_repeated_groups():
     item, title = ["li", "#", "/li"], ["h1", "#", "/h1"]
     one = page_wrappers.folded(["ul", *item, *item, "/ul"])
