@@ -1,9 +1,10 @@
 """Quality classifier: labelled neighbours vote in a latent-semantic space.
 
-A text's terms are pairs of neighbouring character kinds (letters, capitals,
-digits, each mark of punctuation and so on) and counts of repeated words, so the
-space describes how a text is written, in any language. The labelled sample
-spans the space by a truncated singular value decomposition. Its latent vectors
+A text's terms are its hashed four-character sequences, which tell what it says,
+and how it is written: pairs of neighbouring character kinds (letters, capitals,
+digits, each mark of punctuation and so on) and counts of repeated words. Both
+work in any script. The labelled sample spans the space by a truncated singular
+value decomposition. Its latent vectors
 go to every executor, each document is compared with all of them by blocked
 cosine products, and the nearest ones vote with their similarity as weight.
 """
@@ -30,7 +31,21 @@ _KIND[ord("0") : ord("9") + 1] = 3
 _KIND[ord(" ")] = 4
 _KIND[ord("\n")] = 5
 _KIND[list(_MARKS)] = np.arange(6, _KINDS)
-TERMS = _KINDS * _KINDS + 2
+_STYLE = _KINDS * _KINDS + 2
+_SEQUENCE = 4
+_HASH_BITS = 12
+TERMS = _STYLE + (1 << _HASH_BITS)
+
+
+def sequence_counts(text: str) -> np.ndarray:
+    """How often each hash of four neighbouring characters occurs, in small letters and with single blanks."""
+    signs = np.frombuffer(f" {text} ".lower().encode("utf-32-le", errors="replace"), np.uint32)
+    hashed = np.zeros(max(0, len(signs) - _SEQUENCE + 1), np.uint32)
+    for at in range(_SEQUENCE):
+        hashed *= np.uint32(0x01000193)
+        hashed += signs[at : at + len(hashed)]
+    hashed *= np.uint32(0x9E3779B1)
+    return np.bincount(hashed >> np.uint32(32 - _HASH_BITS), minlength=1 << _HASH_BITS)
 
 
 def terms(text: str) -> np.ndarray:
@@ -39,10 +54,12 @@ def terms(text: str) -> np.ndarray:
     words = text.split()
     if words:
         kinds = _KIND[np.frombuffer(text.encode(errors="replace"), np.uint8)]
-        pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=TERMS)
-        counts[:] = pairs / max(1, pairs.sum())
-        counts[-2] = sum(map(eq, words, words[1:])) / len(words)
-        counts[-1] = max(0.0, 1 - len(set(words)) / len(words) - 0.4)
+        pairs = np.bincount(kinds[:-1] * _KINDS + kinds[1:], minlength=_STYLE)
+        counts[:_STYLE] = pairs / max(1, pairs.sum())
+        counts[_STYLE - 2] = sum(map(eq, words, words[1:])) / len(words)
+        counts[_STYLE - 1] = max(0.0, 1 - len(set(words)) / len(words) - 0.4)
+        sequences = sequence_counts(" ".join(words))
+        counts[_STYLE:] = sequences / max(1, sequences.sum())
     return np.sqrt(counts)
 
 
@@ -67,7 +84,16 @@ class NeighbourModel:
         return np.where(length[:, 0] > 0, np.clip(voted, 0, 1), 0.0)
 
 
-def fit(labelled: DataFrame, sample: int = 4096, dimensions: int = 48, neighbours: int = 15) -> NeighbourModel | None:
+def latent_axes(found: np.ndarray, dimensions: int, rounds: int = 6) -> np.ndarray:
+    """The leading right singular vectors of ``found`` as columns, by subspace iteration."""
+    axes = np.random.default_rng(0).standard_normal((found.shape[1], min(dimensions + 16, *found.shape)), np.float32)
+    for _ in range(rounds):
+        axes, _ = np.linalg.qr(found.T @ (found @ axes))
+    _, sizes, turned = np.linalg.svd(found @ axes, full_matrices=False)
+    return (axes @ turned.T)[:, :dimensions][:, sizes[:dimensions] > 1e-5 * sizes[0]]
+
+
+def fit(labelled: DataFrame, sample: int = 4096, dimensions: int = 96, neighbours: int = 15) -> NeighbourModel | None:
     """Learn from about ``sample`` rows (key, text, label) chosen by a hash of their key.
 
     Rows with null labels are left out. Without any labelled text there is no model.
@@ -78,20 +104,19 @@ def fit(labelled: DataFrame, sample: int = 4096, dimensions: int = 48, neighbour
 
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [terms(t.as_py() or "").tobytes() for t in batch.column("text")]
+            found = [terms(t.as_py() or "").astype(np.float16).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(found, pa.binary())], names=["label", "terms"])
 
     rows = chosen.select(F.col("label").cast("double"), "text").mapInArrow(described, "label double, terms binary").toArrow()
     if not rows.num_rows:
         return None
-    found = np.stack([np.frombuffer(t.as_py(), np.float32) for t in rows.column("terms")])
-    _, vectors = np.linalg.eigh(found.T @ found)
-    projection = vectors[:, : -dimensions - 1 : -1].astype(np.float32)
+    found = np.stack([np.frombuffer(t.as_py(), np.float16) for t in rows.column("terms")]).astype(np.float32)
+    if not found.any():
+        return None
+    projection = latent_axes(found, dimensions)
     latent = found @ projection
     length = np.linalg.norm(latent, axis=1)
     used = length > 0
-    if not used.any():
-        return None
     return NeighbourModel(projection, latent[used] / length[used, None], rows.column("label").to_numpy()[used], min(neighbours, int(used.sum())))
 
 

@@ -123,6 +123,15 @@ def test_quality_neighbours(spark):
     assert neighbour_quality.score_quality(df, None).where("score is null").count() == len(rows)
 
 
+def test_quality_tells_texts_of_one_style_apart_by_their_words(spark):
+    good = _texts(5, ["river", "stone", "walks", "under", "quiet", "bridge"], 60)
+    bad = _texts(5, ["pills", "cheap", "bonus", "spins", "clicks", "reward"], 60)
+    df = spark.createDataFrame([(i, t, int(i < 60)) for i, t in enumerate(good + bad)], "key long, text string, label int")
+    model = neighbour_quality.fit(df.where("key % 2 = 0"))
+    scored = {r["key"]: r["score"] for r in neighbour_quality.score_quality(df, model).collect()}
+    assert all((scored[i] >= 0.7) == (i < 60) for i in range(1, 120, 2))
+
+
 def test_language_by_code_length(spark):
     sets = {"aa": ["thandou", "wher", "sting"], "bb": ["über", "schlich", "keit"]}
     rows = [(i, t, lang) for k, (lang, words) in enumerate(sets.items()) for i, t in enumerate(_texts(k, words, 40), 100 * k)]
