@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from lotdesk.llm.public_suffixes import suffix_rules
 from lotdesk.llm.shared import stored
 
 
@@ -79,6 +80,34 @@ def _shrunk(children: DataFrame, parents: DataFrame, parent_key: str, default_st
     )
 
 
+def with_domain(hosts: DataFrame) -> DataFrame:
+    """Add the registered domain and public suffix of each host; ``hosts`` has one row per host.
+
+    The longest rule of the Public Suffix List decides, an exception before all
+    others; without a rule the suffix is the last label. The domain has one more.
+    """
+    rules = suffix_rules()
+    most = max(rule.count(".") + 1 for rule in rules)
+    known = F.broadcast(hosts.sparkSession.range(1).select(F.explode(F.split(F.lit(" ".join(rules)), " ")).alias("rule")))
+    labels = F.size(F.split("name", "[.]"))
+    tails = []
+    for n in range(2, most + 1):
+        tail = F.substring_index("name", ".", -n)
+        forms = (tail, F.concat(F.lit("*."), F.substring_index("name", ".", 1 - n)), F.concat(F.lit("!"), tail))
+        tails += [F.when(labels >= n, form) for form in forms]
+    columns = [c for c in hosts.columns if c != "host"]
+    # An exception names a registered domain, so its suffix is one label shorter.
+    excepted = F.col("rule").startswith("!")
+    size = F.size(F.split("rule", "[.]")) - excepted.cast("int")
+    return (
+        hosts.withColumn("name", F.regexp_replace("host", r":\d*$", ""))
+        .select("*", F.explode(F.array(*tails)).alias("tail")).join(known, F.col("tail") == F.col("rule"), "left")
+        .groupBy("host").agg(*(F.first(c).alias(c) for c in columns), F.first("name").alias("name"), F.max(F.when(F.col("rule").isNotNull(), F.struct(excepted.alias("excepted"), size.alias("size")))).alias("best"))
+        .withColumn("size", F.coalesce("best.size", F.lit(1)))
+        .select(*hosts.columns, F.expr("substring_index(name, '.', -1 - size)").alias("domain"), F.expr("substring_index(name, '.', -size)").alias("suffix"))
+    )
+
+
 def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.645) -> DataFrame:
     """One row per host of ``pages`` (page_id, host): posterior mean and lower bound of its good share.
 
@@ -88,13 +117,11 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame, z: float = 1.645) ->
     """
     # Counted once per host; the levels above are sums of these few rows.
     labelled = outcomes.where("good is not null").groupBy("page_id").agg(F.max("good").alias("good"))
-    hosts = stored(
+    counted = (
         pages.select("page_id", "host").join(labelled, "page_id", "left")
         .groupBy("host").agg(F.sum(F.coalesce("good", F.lit(0))).cast("double").alias("good"), F.count("good").cast("double").alias("n"))
-        .withColumn("domain", F.substring_index("host", ".", -2))
-        .withColumn("suffix", F.substring_index("host", ".", -1)),
-        "host_outcomes",
     )
+    hosts = stored(with_domain(counted), "host_outcomes")
     total = lambda df, *keys: df.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
     domains = total(hosts, "domain", "suffix")
     # One row per public suffix, so a window over all of them is small.

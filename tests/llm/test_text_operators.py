@@ -84,6 +84,24 @@ def test_url_rules_and_reputation(spark):
     assert url_reputation.judge_urls(pages.limit(0), outcomes.limit(0), rules).count() == 0
 
 
+def test_registered_domains_below_long_suffixes(spark):
+    hosts = {
+        "a.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.com.au:8080": ("shop.com.au", "com.au"), "x.y.example.com": ("example.com", "com"),
+        "a.me.github.io": ("me.github.io", "github.io"), "co.uk": ("co.uk", "co.uk"), "localhost": ("localhost", "localhost"), "": ("", ""),
+        "a.b.any.ck": ("b.any.ck", "any.ck"), "a.www.ck": ("www.ck", "ck"), "a.city.kawasaki.jp": ("city.kawasaki.jp", "kawasaki.jp"),
+    }
+    found = url_reputation.with_domain(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
+    assert {r["host"]: (r["domain"], r["suffix"]) for r in found} == hosts
+
+
+def test_an_unlabelled_host_follows_its_domain_below_a_long_suffix(spark):
+    urls = [(i, f"http://{'www.bad' if i % 4 == 0 else f'good{i % 4}'}.co.uk/{i}") for i in range(200)] + [(999, "http://new.bad.co.uk/")]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    outcomes = pages.where("page_id < 999").select("page_id", (~F.col("url").contains("bad")).cast("int").alias("good"))
+    found = {r["page_id"]: r for r in url_reputation.judge_urls(pages, outcomes).collect()}
+    assert found[999]["verdict"] == "block" and found[999]["reputation"] < 0.3 and found[1]["verdict"] == "allow"
+
+
 def test_chat_examples_round_trip(spark):
     pieces = ["\\", "### assistant\n", "</turn>", "\n", "\\s", "\\h", "é", "</turn", "#", "ok"]
     chance = random.Random(3)
