@@ -63,16 +63,17 @@ def _emit(spark: SparkSession, root: str, tag: str, crawl_ids: DataFrame) -> Non
     done = crawl_ids.select("crawl_id").distinct()
     earlier = read_batches(spark, f"{root}/emitted", "crawl_id bigint").where(F.col("batch_id") != tag)
     done = done.join(earlier.select("crawl_id"), "crawl_id", "left_anti")
-    # Crawl ids are crawl-level metadata: one per crawl completing now.
-    ids = sorted(r.crawl_id for r in done.collect())
     staged = read_batches(spark, f"{root}/staged")
-    if not ids or staged is None:
+    if staged is None or done.isEmpty():
         return
-    pages = staged.drop("batch_id").where(F.col("crawl_id").isin(ids))
+    # Any number of crawls may complete at once, so their ids stay in a table.
+    write_batch(done, f"{root}/completed", tag)
+    completed = read_batches(spark, f"{root}/completed", "crawl_id bigint").where(F.col("batch_id") == tag).select("crawl_id")
+    pages = staged.drop("batch_id").join(completed, "crawl_id", "left_semi").select(*staged.drop("batch_id").columns)
     records, wide = crawl_records(pages)
     write_batch(records, f"{root}/records", tag)
     write_batch(wide, f"{root}/quarantine", tag)
-    write_batch(spark.createDataFrame([(i,) for i in ids], "crawl_id bigint"), f"{root}/emitted", tag)
+    write_batch(completed, f"{root}/emitted", tag)
 
 
 def stream_extract_pages(

@@ -102,6 +102,9 @@ def test_page_stream_closes_crawls_mid_stream_and_resumes(spark, sf001, scratch)
     assert len(got) == len(keys) == want
     tags = {r.batch_id for r in spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{state}/emitted").collect()}
     assert any(t.startswith("session-") for t in tags)
+    # The crawls of every batch are chosen by a table of their ids.
+    completed = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{state}/completed")
+    assert {r.crawl_id for r in completed.collect()} == {r.crawl_id for r in spark.read.parquet(f"{state}/emitted").collect()}
     # Some crawls closed (and were emitted) before the stop, the others after it.
     later = {r.crawl_id for r in got} - first_crawls
     assert first_crawls and later
