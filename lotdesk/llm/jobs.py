@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotdesk.llm import context_language, harmonic_packing, neighbour_quality, ngram_join, page_wrappers, spaced_seeds, token_files, url_reputation, vector_range_join
+from lotdesk.llm import context_language, harmonic_packing, neighbour_quality, ngram_join, page_wrappers, repeated_passages, spaced_seeds, token_files, url_reputation, vector_range_join
 from lotdesk.session import new_work_dir
 
 QUALITY_SAMPLE = 4096  # labelled documents that the quality model holds
@@ -104,6 +104,12 @@ def benchmark_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spaced_seeds.benchmark_overlaps(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
 
 
+def first_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document once passages of 13 words or more are left to the first document that has them."""
+    kept = repeated_passages.remove_repeats(table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Main text of every page by its host's wrapper."""
     return page_wrappers.extract_articles(table(spark, sf_dir, "pages"))
