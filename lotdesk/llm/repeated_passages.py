@@ -45,7 +45,7 @@ def unpack(data: bytes) -> np.ndarray:
 
 def _lists(part: np.ndarray, keys: np.ndarray, row: np.ndarray, place: np.ndarray, codes: np.ndarray | None) -> Iterator[tuple]:
     """Windows dealt to parts: for each part its documents' keys, windows per document, places and codes."""
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part.astype(np.min_scalar_type(int(part.max(initial=0)))), kind="stable")
     edges = np.flatnonzero(np.diff(part[order], prepend=-1, append=1 << 31))
     for a, b in zip(edges, edges[1:]):
         chosen = order[a:b]
@@ -56,9 +56,21 @@ def _lists(part: np.ndarray, keys: np.ndarray, row: np.ndarray, place: np.ndarra
         )
 
 
-def _groups(codes: np.ndarray, ids: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Windows ordered by code, those with ``first`` leading; start of each group, its lowest and highest document."""
-    order = np.lexsort((~first, codes))
+def _groups(codes: np.ndarray, ids: np.ndarray, first: np.ndarray, exact: bool = True) -> tuple[np.ndarray, ...]:
+    """Windows ordered by code, those with ``first`` leading; start of each group, its lowest and highest document.
+
+    Codes and numbers are sorted as one value where they fit, which is several
+    times faster. If not ``exact``, long codes are cut to fit: now and then equal
+    codes then fall into more than one group, but never different ones into one.
+    """
+    codes = codes | np.ones((), codes.dtype)
+    if exact and codes.itemsize == 8:
+        order = np.argsort(codes - first)
+    else:
+        bits = np.uint64(32 if codes.itemsize == 4 else len(codes).bit_length())
+        keys = (codes - first).astype(np.uint64) if codes.itemsize == 4 else codes >> bits + np.uint64(1) << np.uint64(1) | ~first
+        keys = np.sort(keys << bits | np.arange(len(codes), dtype=np.uint64))
+        order = (keys & (np.uint64(1) << bits) - np.uint64(1)).astype(np.int64)
     starts = np.flatnonzero(np.r_[True, np.diff(codes[order]) != 0])
     return order, starts, np.minimum.reduceat(ids[order], starts), np.maximum.reduceat(ids[order], starts)
 
@@ -99,7 +111,7 @@ def _post_windows(documents: DataFrame, keys: list[str], parts: int, width: int,
                 codes, row, place = window_codes(words, width)[chosen], row[chosen], place[chosen]
                 ids = np.stack([part.column(k).to_numpy() for k in keys], axis=1)
                 own = ids[row, 0]
-                order, starts, low, high = _groups(codes, own, place % width == 0)
+                order, starts, low, high = _groups(codes, own, place % width == 0, exact=False)
                 if anchors:
                     settled = _spread(low != high, starts, order)
                     leads = np.zeros(len(codes), bool)

@@ -14,9 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15
-_PIECE = 1 << 20
-_BLANK = np.zeros(256, bool)
-_BLANK[[9, 10, 11, 12, 13, 32]] = True
+_PIECE = 1 << 17
 
 
 def text_slices(texts: pa.Array, limit: int = 8 << 20) -> Iterator[slice]:
@@ -56,7 +54,7 @@ class WordCoder:
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
         offsets = offsets - offsets[0]
-        inside = ~_BLANK[data]
+        inside = (data != 32) & ((data < 9) | (data > 13))
         opens, closes = inside.copy(), inside.copy()
         opens[1:] &= ~inside[:-1]
         closes[:-1] &= ~inside[1:]
@@ -72,7 +70,9 @@ class WordCoder:
             if size >= len(self._powers):
                 self._grow(2 * size)
             sums = np.zeros(size + 1, np.uint64)
-            np.cumsum((data[low : low + size].astype(np.uint64) + np.uint64(1)) * self._powers[:size], out=sums[1:])
+            np.add(data[low : low + size], np.uint64(1), out=sums[1:])
+            sums[1:] *= self._powers[:size]
+            np.cumsum(sums, out=sums)
             codes[at:stop] = (sums[ends[at:stop] - low] - sums[starts[at:stop] - low]) * self._inverse[starts[at:stop] - low]
             at = stop
         return mixed(codes), np.searchsorted(starts, offsets)
