@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotdesk.llm.shared import stored
+
 KEEP, REROLE, DELETE, INSERT = "K", "R", "D", "I"
 COST = {KEEP: 0, REROLE: 1, DELETE: 2, INSERT: 5}
 TRUNCATED_COST = 5  # added to a truncated turn that stays
@@ -163,7 +165,7 @@ def repaired_turns(marked: DataFrame, plans: DataFrame) -> DataFrame:
 
 def repair_digests(turns: DataFrame) -> DataFrame:
     """Per conversation its fault counts, cost, audit and the digest of its repaired turns."""
-    marked = marked_turns(turns)
+    marked = stored(marked_turns(turns), "marked_turns")
     plans = plan_repairs(marked)
     lines = F.array_sort(F.collect_list(F.struct("place", F.concat("role", F.lit(":"), "text").alias("line"))))
     written = repaired_turns(marked, plans).groupBy("conv_id").agg(F.array_join(F.transform(lines, lambda t: t["line"]), "\n").alias("written"))
