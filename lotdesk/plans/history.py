@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lotdesk.feeds import BANK_E, DEFAULT_AS_OF, FEEDS
-from lotdesk.operators import history, quality
+from lotdesk.operators import history, quality, timeline
 from lotdesk.operators.conform import rows_of_days
 from lotdesk.session import ensure_checkpoint_dir
 from lotdesk.sources import tables
@@ -69,6 +69,11 @@ def snapshot_diff_latest(spark: SparkSession, data_dir: str, as_of: dt.date = DE
     return history.snapshot_diff(records, spark.createDataFrame(found, "feed string, latest date, previous date"))
 
 
+def listing_versions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Every version of every listing, with the unbroken run of snapshots that showed it."""
+    return timeline.listing_versions(tables.all_feed_rows(spark, data_dir), as_of)
+
+
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per landed file and per feed snapshot day."""
     return quality.count_records(tables.all_feed_rows(spark, data_dir))

@@ -84,6 +84,21 @@ def read_combined(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return newest_runs(stored.where(F.col("as_of") == F.lit(as_of)), ["as_of"]).drop("as_of")
 
 
+def write_daily_tables(tables: DataFrame, root: str) -> DataFrame:
+    """Write the typed combined table of every ``combined_date`` in one job and return what was written.
+
+    Each day gains a new run beside its earlier ones, as in ``write_combined``;
+    days without rows, and days not in ``tables``, stay as they were.
+    """
+    run_id = new_run_id()
+    typed = tables.withColumnsRenamed({"combined_date": "as_of"}).withColumn(RUN_COLUMN, F.lit(run_id))
+    # A row hash splits a large day over several writers, and a retry repeats the split.
+    spread = typed.repartitionByRange("as_of", F.xxhash64(*LISTING_COLUMNS))
+    spread.write.mode("append").partitionBy("as_of", RUN_COLUMN).parquet(f"{root}/combined")
+    stored = tables.sparkSession.read.schema(f"{LISTING_SCHEMA}, as_of date, run string").parquet(f"{root}/combined")
+    return stored.where(F.col(RUN_COLUMN) == run_id).select(F.col("as_of").alias("combined_date"), *LISTING_COLUMNS)
+
+
 def display_frame(listings: DataFrame) -> DataFrame:
     """Display form with the display column names, in column order."""
     shown = to_display(listings)
