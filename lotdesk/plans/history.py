@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from lotdesk.feeds import BANK_E, DEFAULT_AS_OF, FEEDS
-from lotdesk.operators import history, quality, timeline
+from lotdesk.functions.names import snapshot_date_of
+from lotdesk.operators import history, quality, similar_texts, timeline
 from lotdesk.operators.conform import rows_of_days
 from lotdesk.session import ensure_checkpoint_dir
 from lotdesk.sources import tables
@@ -74,6 +75,18 @@ def listing_versions(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return timeline.listing_versions(tables.all_feed_rows(spark, data_dir), as_of)
 
 
+def property_descriptions(bank_e_rows: DataFrame) -> DataFrame:
+    """Each bank_e auction's description in its newest snapshot: ``id, text``."""
+    dated = bank_e_rows.withColumn("snapshot_date", snapshot_date_of("file_path"))
+    return similar_texts.latest_descriptions(dated, "snapshot_date", "asset_on_auction")
+
+
+def readvertised_properties(descriptions: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Pairs of auctions whose descriptions are nearly equal: the same property advertised again under another id."""
+    pairs = similar_texts.similar_pairs(descriptions, threshold)
+    return pairs.withColumnsRenamed({"first_id": "auction_a", "second_id": "auction_b"})
+
+
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per landed file and per feed snapshot day."""
     return quality.count_records(tables.all_feed_rows(spark, data_dir))
