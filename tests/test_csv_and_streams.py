@@ -100,11 +100,32 @@ def test_page_stream_closes_crawls_mid_stream_and_resumes(spark, sf001, scratch)
     )
     keys = {(r.source, r.crawl_id, r.page_no, r.record_no) for r in got}
     assert len(got) == len(keys) == want
-    tags = {r.batch_id for r in spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{state}/emitted").collect()}
-    assert any(t.startswith("session-") for t in tags)
-    # The crawls of every batch are chosen by a table of their ids.
-    completed = spark.read.schema("crawl_id bigint, batch_id string").parquet(f"{state}/completed")
-    assert {r.crawl_id for r in completed.collect()} == {r.crawl_id for r in spark.read.parquet(f"{state}/emitted").collect()}
     # Some crawls closed (and were emitted) before the stop, the others after it.
     later = {r.crawl_id for r in got} - first_crawls
     assert first_crawls and later
+
+
+def page(crawl, number, hour, *, last=False):
+    """A made-up albion listing page with one card."""
+    fields = "<p>Auction ID</p><p>{0}</p><p>Bank Name</p><div>B</div><p>Auction Date</p><p>01/07/2025</p>".format(100 * crawl + number)
+    card = f'<div class="property-card"><h2>Flat</h2>{fields}<p class="property-location">Goa</p><p class="reserve_price">5</p></div>'
+    more = "" if last else '<div class="pagination"><a class="next" href="#">next</a></div>'
+    return 100 * crawl + number, crawl, "albion", AS_OF, number, f"http://x.invalid/{crawl}/{number}", card + more, dt.datetime(2025, 6, 30, hour)
+
+
+def test_pages_of_an_emitted_crawl_may_still_land(spark, scratch):
+    schema = "page_id long, crawl_id long, source string, crawl_date date, page_no int, url string, html string, captured_at timestamp"
+
+    def land(*rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/data/captured_pages.parquet")
+        found = pages.stream_extract_pages(spark, f"{scratch}/data", f"{scratch}/state").collect()
+        return sorted((r.crawl_id, r.page_no) for r in found)
+
+    assert land(page(1, 1, 0), page(1, 2, 1)) == []
+    # Crawl 1 was quiet for six hours; crawl 2 is still open.
+    assert land(page(2, 1, 8)) == [(1, 1), (1, 2)]
+    # More of crawl 1, captured before it was emitted and long after.
+    assert land(page(1, 3, 2)) == [(1, 1), (1, 2), (1, 3)]
+    assert land(page(1, 4, 15, last=True)) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    found = pages.stream_extract_pages(spark, f"{scratch}/data", f"{scratch}/state", end_of_input=True).collect()
+    assert sorted((r.crawl_id, r.page_no) for r in found) == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
