@@ -10,7 +10,7 @@ from lotdesk.session import new_work_dir
 from lotdesk.streaming.common import read_batches, read_table_stream, run_available, write_batch
 
 CHECK_SCHEMA = (
-    "file_path string, feed string, snapshot_date date, status string, missing array<string>, problem string"
+    "file_path string, modified_at timestamp, feed string, snapshot_date date, status string, missing array<string>, problem string"
 )
 
 
@@ -30,6 +30,7 @@ def check_files(files: DataFrame) -> DataFrame:
     )
     return checked.select(
         "file_path",
+        "modified_at",
         "feed",
         "snapshot_date",
         status.alias("status"),
@@ -44,7 +45,7 @@ def run_file_checks(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         checked = check_files(batch).persist()
         write_batch(checked, f"{root}/checks", batch_id)
-        write_batch(checked.where(F.col("status") != "ok"), f"{root}/quarantine", batch_id)
+        write_batch(checked.where("status != 'ok' or problem is not null"), f"{root}/quarantine", batch_id)
         checked.unpersist()
 
     run_available(read_table_stream(spark, data_dir, "landed_files"), handle, f"{root}/_checkpoints/files")

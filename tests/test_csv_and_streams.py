@@ -58,6 +58,42 @@ def test_stream_ingest_equals_batch_combine(spark, sf001, scratch):
     assert sorted(map(repr, streamed.collect())) == sorted(map(repr, batch.collect()))
 
 
+def test_files_that_land_again_replace_their_rows(spark, scratch):
+    """Two albion files, made up for the test; one lands again, first broken, then right, then without rows."""
+    from lotdesk.feeds import ALBION, FEEDS
+
+    file = "file_path string, {} timestamp, "
+    header = ",".join(ALBION.needed_headers)
+    one, two = (f"e/{c}/albion_auctions_20250630.csv" for c in "ab")
+
+    def land(path, hour, ids, header_line):
+        at = dt.datetime(2025, 6, 30, hour)
+        for feed in FEEDS:
+            rows = [(path, at, i, "Flat", "Goa", "B", "5", "01/07/2025") for i in ids] if feed is ALBION else []
+            schema = file.format("file_modified") + ", ".join(f"{c} string" for c in feed.record_columns)
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{scratch}/data/{feed.table}.parquet")
+        listing = spark.createDataFrame([(path, at, 1, header_line)], file.format("modified_at") + "size_bytes long, header string")
+        listing.coalesce(1).write.mode("append").parquet(f"{scratch}/data/landed_files.parquet")
+        return sorted(r.auction_id for r in ingest.ingest_snapshots_stream(spark, f"{scratch}/data", AS_OF, f"{scratch}/state").collect())
+
+    assert land(one, 1, "12", header) == ["1", "2"]
+    assert land(two, 2, "3", header) == ["1", "2", "3"]
+    assert land(one, 3, "12", "Auction ID") == []
+    assert land(one, 4, "14", header) == ["1", "3", "4"]
+    assert land(one, 5, "", header) == ["3"]
+
+
+def test_a_header_with_too_few_fields_is_set_aside(spark, scratch):
+    from lotdesk.feeds import BANK_E
+
+    short = ("e/bank_e_auctions_20250630.csv", dt.datetime(2025, 6, 30), 1, ",".join(BANK_E.needed_headers))
+    listing = spark.createDataFrame([short], "file_path string, modified_at timestamp, size_bytes long, header string")
+    listing.write.parquet(f"{scratch}/data/landed_files.parquet")
+    assert validate.validate_landed_files_stream(spark, f"{scratch}/data", f"{scratch}/state").first().status == "ok"
+    aside = spark.read.schema("feed string, problem string").option("recursiveFileLookup", "true").parquet(f"{scratch}/state/quarantine")
+    assert [tuple(r) for r in aside.collect()] == [("bank_e", "too few header fields")]
+
+
 def test_page_stream_emits_every_record_once(spark, sf001, scratch):
     from lotdesk.plans import pages as page_jobs
 
