@@ -155,6 +155,30 @@ def alert_digest(
     return sinks.store(alerts.alert_digest(listings, subs, as_of), f"{root}/outbox")
 
 
+def alerts_from_stored_table(
+    spark: SparkSession, subscriptions: DataFrame, folder: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """One outbox row per sendable subscription from the newest combined table stored in ``folder``.
+
+    Nothing is combined again: listings count by the days stored with them, which
+    run from the table's own date (``table_date``). Writes the outbox and one
+    attachment per subscription with due rows. A folder without a table is
+    reported and gives no rows.
+    """
+    root = out_root or new_work_dir(spark, "stored_table_alerts")
+    try:
+        _, table_date = sinks.newest_combined(spark, folder)
+    except FileNotFoundError as error:
+        log.warning("no alerts sent: %s", error)
+        empty = alerts.alert_digest(conform.empty_listings(spark), subscriptions, as_of).where("false")
+        return empty.select("subscription_id", F.lit(None).cast("date").alias("table_date"), *empty.columns[1:])
+    opened = sinks.open_newest_combined(spark, folder).drop("combined_date")
+    stored = sinks.store(opened.where("days_until_submission >= 0"), f"{root}/open_listings")
+    sinks.write_attachments(alerts.alerts_per_subscription(stored, subscriptions), f"{root}/attachments")
+    outbox = alerts.alert_digest(stored, subscriptions, as_of)
+    return sinks.store(outbox.select("subscription_id", F.lit(table_date).alias("table_date"), *outbox.columns[1:]), f"{root}/outbox")
+
+
 def alerts_per_subscription(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
 ) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotdesk.feeds import DISPLAY_NAMES, LISTING_COLUMNS, LISTING_SCHEMA
 from lotdesk.functions.display import coerce_days, to_display
 from lotdesk.functions.names import folder_of
-from lotdesk.sources.versions import RUN_COLUMN, child_names, new_run_id, newest_runs
+from lotdesk.sources.versions import RUN_COLUMN, committed, is_dir, matching_paths, new_run_id, newest_runs
 
 # CSV dialect of exported listings: header row, doubled quotes, no trimming,
 # null as an empty field and an empty string as "".
@@ -131,17 +131,32 @@ def read_display_csv(spark: SparkSession, path: str) -> DataFrame:
     ).select(*LISTING_COLUMNS)
 
 
+def newest_combined(spark: SparkSession, folder: str) -> tuple[str, dt.date]:
+    """Path and date of the exported table whose file name carries the greatest date.
+
+    Tables lie in ``folder`` itself or where ``write_combined`` leaves them below
+    it; of several for one day the newest run counts. An export that was cut short
+    is left aside. Raises ``FileNotFoundError`` when there is no combined table.
+    """
+    name = "combined_auctions_*.csv"
+    found = matching_paths(spark, f"{folder}/{name}") + matching_paths(spark, f"{folder}/exports/*/{name}")
+    dated = [(m[1], i, path) for i, path in enumerate(found) if (m := re.search(r"/combined_auctions_([0-9]{8})\.csv$", path))]
+    for day, _, path in sorted(dated, reverse=True):
+        if not is_dir(spark, path) or committed(spark, path):
+            return path, dt.datetime.strptime(day, "%Y%m%d").date()
+    raise FileNotFoundError(f"{folder} holds no combined table")
+
+
 def open_newest_combined(spark: SparkSession, folder: str) -> DataFrame:
-    """The exported table whose file name carries the greatest date, with that date as ``combined_date``.
+    """The rows of the newest exported table, with the date in its name as ``combined_date``.
 
-    Raises ``FileNotFoundError`` when the folder holds no combined table.
+    Raises ``FileNotFoundError`` when the folder holds no combined table and
+    ``ValueError`` when the table has no days column.
     """
-    found = [re.fullmatch(r"combined_auctions_([0-9]{8})\.csv", name) for name in child_names(spark, folder)]
-    newest = max((m[1] for m in found if m), default=None)
-    if newest is None:
-        raise FileNotFoundError(f"{folder} holds no combined table")
-    rows = read_display_csv(spark, f"{folder}/combined_auctions_{newest}.csv")
-    return rows.select(F.lit(dt.datetime.strptime(newest, "%Y%m%d").date()).alias("combined_date"), *LISTING_COLUMNS)
+    path, day = newest_combined(spark, folder)
+    if DISPLAY_NAMES[-1] not in spark.read.options(**CSV_OPTIONS).csv(path).columns:
+        raise ValueError(f"{path} has no column {DISPLAY_NAMES[-1]}")
+    return read_display_csv(spark, path).select(F.lit(day).alias("combined_date"), *LISTING_COLUMNS)
 
 
 def write_attachments(rows: DataFrame, root: str) -> None:
