@@ -11,7 +11,7 @@ import datetime as dt
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotdesk.feeds import ALBION, BANK_E, FEEDS, IBBI, LISTING_COLUMNS, LISTING_SCHEMA, WEB3, Feed
@@ -195,7 +195,22 @@ def audit_dates(listings: DataFrame) -> DataFrame:
     )
 
 
-def warn_bad_dates(audit_rows: list) -> None:
-    for r in audit_rows:
-        if r.any_bad:
-            log.warning("source %s: %d of %d deadlines missing or unparseable", r.source, r.bad_dates, r.rows)
+def count_bad_dates(listings: DataFrame) -> tuple[DataFrame, Observation]:
+    """The listings with a count of each source's rows and bad deadlines, taken while they are written."""
+    counts = Observation()
+    own = {f.source_label: F.col("source") == f.source_label for f in FEEDS}
+    metrics = [F.count_if(is_own).alias(f"{label} rows") for label, is_own in own.items()]
+    metrics += [F.count_if(is_own & F.col("deadline").isNull()).alias(f"{label} bad") for label, is_own in own.items()]
+    return listings.observe(counts, *metrics), counts
+
+
+def observed_bad_dates(counts: Observation) -> list[tuple[str, int, int]]:
+    """Source, rows and bad deadlines, once the observed listings have been written."""
+    found = counts.get
+    return [(f.source_label, found.get(f"{f.source_label} rows", 0), found.get(f"{f.source_label} bad", 0)) for f in FEEDS]
+
+
+def warn_bad_dates(counts: list[tuple[str, int, int]]) -> None:
+    for source, rows, bad in counts:
+        if bad:
+            log.warning("source %s: %d of %d deadlines missing or unparseable", source, bad, rows)

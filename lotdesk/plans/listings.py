@@ -91,7 +91,7 @@ def bank_e_due_this_week(spark: SparkSession, data_dir: str, as_of: dt.date = DE
 def audit_dates(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Per source, rows whose deadline is missing or unparseable (they stay in the table); logs each such source."""
     audit = sinks.store(conform.audit_dates(combined(spark, data_dir, as_of)), new_work_dir(spark, "date_audit"))
-    conform.warn_bad_dates(audit.collect())
+    conform.warn_bad_dates([(r.source, r.rows, r.bad_dates) for r in audit.collect()])
     return audit
 
 
