@@ -4,10 +4,12 @@ A page is read as a stream of structural tags and text slots. The streams of one
 host are aligned one after another: what agrees stays, a stretch that only some
 pages have becomes an optional group, one that follows itself a repeated group,
 and all text is a slot. The result is a union-free regular expression over tags,
-the host's wrapper. It tells which elements repeat and so belong to an article
-instead of holding it. With the amount of text, the share of links and the
-constancy of every slot this gives the element that holds the article in each
-template of the host, a template being the slots that its pages have.
+the host's wrapper. Text is taken only from its slots. Groups that repeat are an
+article's paragraphs if they are parts of a text, else records such as comments
+and teasers. With the amount of text, the share of links and the constancy of
+every slot this gives the element that holds the article in each template of the
+host, a template being the slots that its pages have. Tags and class names that
+speak for or against an article are hints among these.
 """
 
 from __future__ import annotations
@@ -39,8 +41,10 @@ _OTHER_TAGS = frozenset("head nav footer aside form button select svg canvas obj
 _OTHER_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer login menu modal nav navbar "
     "navigation newsletter notice notices pager pagination popup promo promotion recommended related search share sharing sidebar social sponsor sponsored "
-    "subscribe toolbar widget hidden".split()
+    "subscribe toolbar widget hidden reply replies discussion responses".split()
 )
+# Words that say the opposite and outweigh them.
+_TEXT_WORDS = frozenset("lead intro standfirst summary story content text paragraph entry".split())
 # Elements around a page or its article, whatever their names say.
 _PAGE_TAGS = frozenset("html body main article".split())
 _STYLE = re.compile(r"""\bstyle\s*=\s*(?:"[^"]*"|'[^']*')""", re.I)
@@ -63,7 +67,9 @@ def _label(name: str, attributes: str) -> str:
     names = " ".join("".join(m).lower() for m in _NAMES.findall(attributes)) if attributes else ""
     words = re.findall("[a-z]+", names)
     # Only whole names count: "has-sidebar" is no sidebar.
-    other = name not in _PAGE_TAGS and (name in _OTHER_TAGS or not _OTHER_WORDS.isdisjoint(names.split()) or _hidden(attributes))
+    other = name not in _PAGE_TAGS and (
+        name in _OTHER_TAGS or _TEXT_WORDS.isdisjoint(names.split()) and not _OTHER_WORDS.isdisjoint(names.split()) or _hidden(attributes)
+    )
     main = " role=main" if "role" in attributes and "main" in words else ""
     return ("!" if other else "") + ".".join([name, *words]) + main
 
@@ -125,26 +131,42 @@ def text_slots(html: str) -> Iterator[tuple[str, str, bool]]:
     yield from ended(len(names))
 
 
-def folded(stream: list, longest: int = 16) -> list:
-    """Turn groups of up to ``longest`` items that follow themselves into ["+", group]."""
-    out: list = []
-    for item in stream:
-        out.append(item)
+def folded(stream: list[str]) -> list:
+    """Turn neighbours in one element that follow themselves into ["+", group], however long they are.
+
+    Elements are the same if they differ only in how often their parts repeat.
+    """
+    # Open elements with their parts so far; a part is (keys, items), a repeated group having several keys.
+    frames: list[tuple[str, list[tuple[tuple[int, ...], list]]]] = [("", [])]
+
+    def add(parts: list[tuple[tuple[int, ...], list]], key: int, items: list) -> None:
+        parts.append(((key,), items))
         size = 1
-        while size <= min(longest, len(out) - 1):
-            group = out[-size:]
-            if out[-size - 1] == ["+", group]:
-                del out[-size:]
-                size = 1
-            elif out[-2 * size : -size] == group and isinstance(group[0], str) and group[0][0] not in "#/":
-                out[-2 * size :] = [["+", group]]
-                size = 1
-            elif group == ["#"] and out[-2] == "#":
-                out.pop()
-                size = 1
-            else:
-                size += 1
-    return out
+        while size < len(parts):
+            before, last = parts[-size - 1][0], parts[-1][0]
+            if before[-1] == last[-1]:
+                keys = tuple(k for part, _ in parts[-size:] for k in part)
+                group = [item for _, part in parts[-size:] for item in part]
+                if before == keys:
+                    held = parts[-size - 1][1]
+                    known = held[0][1] if isinstance(held[0], list) and held[0][0] == "+" else held
+                    merged = known if known == group else aligned(known, group)
+                    parts[-size - 1 :] = [(keys, held if isinstance(held[0], str) and held[0][0] == "#" else [["+", merged]])]
+                    size = 0
+                elif size > 1 and tuple(k for part, _ in parts[-2 * size : -size] for k in part) == keys:
+                    parts[-2 * size :] = [(keys, [["+", group]])]
+                    size = 0
+            size += 1
+
+    for item in stream:
+        if item[0] == "#":
+            add(frames[-1][1], hash(item), [item])
+        elif item[0] != "/":
+            frames.append((item, []))
+        else:
+            label, parts = frames.pop()
+            add(frames[-1][1], hash((label, tuple(k for k, _ in parts))), [label, *(i for _, items in parts for i in items), item])
+    return [item for _, items in frames[0][1] for item in items]
 
 
 def aligned(wrapper: list, stream: list) -> list:
@@ -167,71 +189,75 @@ def aligned(wrapper: list, stream: list) -> list:
     return out
 
 
-def repeated_elements(wrapper: list) -> set[str]:
-    """Paths of all elements that start in a repeated group of a wrapper."""
-    found: set[str] = set()
+def wrapper_slots(wrapper: list) -> dict[str, bool]:
+    """The paths of a wrapper's text slots, and whether each lies in a repeated record.
+
+    A record is a repeated group of elements that are no parts of a text.
+    """
+    found: dict[str, bool] = {}
 
-    def walk(items: list, stack: list[str], repeated: bool) -> None:
+    def walk(items: list, record: bool) -> None:
         for item in items:
             if isinstance(item, list):
-                walk(item[1] if isinstance(item[1], list) and item[0] == "+" else [item[1]], stack, repeated or item[0] == "+")
-            elif item[0] == "/":
-                # Optional groups may leave out one end of an element.
-                if item[1:] in stack:
-                    del stack[len(stack) - 1 - stack[::-1].index(item[1:]) :]
-            elif item != "#":
-                stack.append(item)
-                if repeated:
-                    found.add("/".join(stack))
-
-    walk(wrapper, [], False)
+                inner = item[1] if isinstance(item[1], list) and item[0] == "+" else [item[1]]
+                holder = isinstance(inner[0], str) and inner[0][0] not in "#/" and _tag(inner[0]) not in _TEXT_TAGS
+                walk(inner, record or item[0] == "+" and holder)
+            elif item[0] == "#":
+                found[item[1:]] = found.get(item[1:], False) or record
+
+    walk(wrapper, False)
     return found
 
 
-def known_slots(wrapper: list, slots: dict[str, dict], marked_weight: float = 4.0) -> dict[str, tuple[float, int, list[int]]]:
-    """The slots of a host that may hold article text: weight, depth and barriers by path.
+def _tag(step: str) -> str:
+    return re.split(r"\W", step.lstrip("!"), maxsplit=1)[0]
+
+
+def known_slots(wrapper: list, slots: dict[str, dict], marked_weight: float = 4.0, record_weight: float = 0.1) -> dict[str, tuple[float, int, list[int], bool]]:
+    """The wrapper's slots that may hold article text: weight, depth, barriers and whether in a record, by path.
 
     ``slots`` has chars, links (characters in links), pages and constant (the same
     text on different pages) by path. The weight is a page's mean text there, times
-    ``marked_weight`` inside an article or main element. Depth counts the outer
-    elements that can be an article's place, barriers are the depths of elements
-    that by their names hold something else.
+    ``marked_weight`` inside an article or main element and times ``record_weight``
+    in a record outside of them. Depth counts the outer elements that can be an
+    article's place, barriers are the depths of elements that by their names hold
+    something else.
     """
-    repeated = repeated_elements(wrapper)
     found = {}
-    for path, slot in slots.items():
-        steps = path.split("/")
+    for path, record in wrapper_slots(wrapper).items():
+        slot, steps = slots[path], path.split("/")
         article = next((n for n, step in enumerate(steps, 1) if re.match(r"article\b", step)), 0)
-        article = article or next((n for n, step in enumerate(steps, 1) if _ARTICLE.search(step)), 0)
-        barriers = [n for n, step in enumerate(steps, 1) if step[:1] == "!" or not article and _HEADER.match(step)]
-        if not article and (slot["constant"] or 2 * slot["links"] >= slot["chars"]):
+        main = next((n for n, step in enumerate(steps, 1) if _ARTICLE.search(step)), 0)
+        barriers = [n for n, step in enumerate(steps, 1) if step[:1] == "!" or not (article or main) and _HEADER.match(step)]
+        # Links alone are a list of teasers, unless they stand in an article.
+        if not article and (slot["constant"] and not main or 2 * slot["links"] >= slot["chars"]):
             continue
-        depth = article or next(
-            (n for n, step in enumerate(steps) if re.split(r"\W", step.lstrip("!"))[0] in _TEXT_TAGS or "/".join(steps[: n + 1]) in repeated), len(steps)
-        )
-        found[path] = (slot["chars"] / slot["pages"] * (marked_weight if article and not barriers else 1), depth, barriers)
+        place = article or main
+        depth = place or next((n for n, step in enumerate(steps) if _tag(step) in _TEXT_TAGS), len(steps))
+        weight = marked_weight if place and not barriers else record_weight if record and not place else 1
+        found[path] = (slot["chars"] / slot["pages"] * weight, depth, barriers, record and not place)
     return found
 
 
-def article_slots(known: dict[str, tuple[float, int, list[int]]], present: frozenset[str], most: float = 0.7) -> frozenset[str]:
+def article_slots(known: dict[str, tuple[float, int, list[int], bool]], present: frozenset[str], most: float = 0.7) -> frozenset[str]:
     """The article's slots in the template whose pages have text in the slots ``present``.
 
     The article's place is the innermost element that holds the share ``most`` of
     the text that varies. What is named as something else is left out, unless it
-    holds more than half of that text.
+    holds more than half of that text, and so are records beside it.
     """
     here = {tuple(path.split("/")): known[path] for path in present if path in known}
     barred: dict[tuple[str, ...], float] = {}
-    for steps, (weight, _, barriers) in here.items():
+    for steps, (weight, _, barriers, _) in here.items():
         for n in barriers:
             barred[steps[:n]] = barred.get(steps[:n], 0) + weight
-    total = sum(weight for weight, _, _ in here.values())
+    total = sum(weight for weight, *_ in here.values())
     inside = {steps: slot for steps, slot in here.items() if all(2 * barred[steps[:n]] > total for n in slot[2])}
-    total = sum(weight for weight, _, _ in inside.values())
+    total = sum(weight for weight, *_ in inside.values())
     at = 0
     while inside:
         below: dict[str, float] = {}
-        for steps, (weight, depth, _) in inside.items():
+        for steps, (weight, depth, *_) in inside.items():
             if depth > at:
                 below[steps[at]] = below.get(steps[at], 0) + weight
         best = max(below, key=below.get, default="")
@@ -239,6 +265,9 @@ def article_slots(known: dict[str, tuple[float, int, list[int]]], present: froze
             break
         inside = {steps: slot for steps, slot in inside.items() if len(steps) > at and steps[at] == best}
         at += 1
+    records = sum(weight for weight, _, _, record in inside.values() if record)
+    if 2 * records < sum(weight for weight, *_ in inside.values()):
+        inside = {steps: slot for steps, slot in inside.items() if not slot[3]}
     return frozenset("/".join(steps) for steps in inside)
 
 
@@ -268,7 +297,7 @@ def infer_wrappers(pages: DataFrame, hosts_held: int = 2000) -> DataFrame:
                 texts: dict[str, list[int]] = {}
                 for label, text, link in text_slots(html.as_py() or ""):
                     if text.strip():
-                        stream.append("#")
+                        stream.append("#" + label)
                         seen = texts.setdefault(label, [0, 0, 0])
                         seen[0] += len(text)
                         seen[1] += len(text) * link

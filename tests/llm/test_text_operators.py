@@ -173,3 +173,36 @@ def test_code_lengths_are_those_of_probabilities():
 @pytest.mark.parametrize("text", ["", "   ", "<", "<p", "<a title=\"x", "</p></p>", "<script>never closed", "a<!--"])
 def test_broken_markup_is_read(text):
     assert isinstance(page_wrappers.article_text(text, frozenset([""])), str)
+
+
+def _texts_of(spark, page, count=5):
+    rows = [(i, f"http://q.example/{i}", page(i)) for i in range(count)]
+    found = page_wrappers.extract_articles(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [r["text"] for r in sorted(found, key=lambda r: r["page_id"])]
+
+
+def test_comments_and_teasers_are_no_article(spark):
+    words = lambda n, i: " ".join(f"w{n}{i}x{k}" for k in range(12))
+    comment = "<div class=one><b>name{0}</b><div class=said><p>{1}</p></div></div>"
+    story = lambda i: f"<div class=top>Site</div><div class=body><h2>T{i}</h2><p>{words('a', i)}</p><p>{words('b', i)}</p></div>"
+    below = lambda i: "<div class=opinions>" + "".join(comment.format(k, words("c" + str(k), i) * (1 + k % 2)) for k in range(6)) + "</div>"
+    assert _texts_of(spark, lambda i: f"<body>{story(i)}{below(i)}</body>") == [f"T{i} {words('a', i)} {words('b', i)}" for i in range(5)]
+    teasers = "<ul>" + "".join(f"<li><a href=/{k}>more on topic {k} of {{0}}</a></li>" for k in range(5)) + "</ul>"
+    assert _texts_of(spark, lambda i: f"<body><main><h1>T{i}</h1><p>{words('a', i)}</p>{teasers.format(i)}</main></body>") == [f"T{i} {words('a', i)}" for i in range(5)]
+    lead = lambda i: f"<body><article><div class='lead banner'>first {i}</div><p>then {i}</p><div class=banner>buy {i}</div></article></body>"
+    assert _texts_of(spark, lead) == [f"first {i} then {i}" for i in range(5)]
+
+
+def test_text_comes_through_the_wrapper(spark, monkeypatch):
+    page = lambda i: f"<body><article><h1>T{i}</h1><p>text {i}</p></article></body>"
+    assert _texts_of(spark, page) == [f"T{i} text {i}" for i in range(5)]
+    assert page_wrappers.known_slots([], {"body/article/p": {"chars": 9, "links": 0, "pages": 1, "constant": False}}) == {}
+
+
+def test_records_of_any_length_repeat():
+    record = ["div.r", *[x for k in range(30) for x in (f"p.{k}", f"#div.r/p.{k}", "/p." + str(k))], "/div.r"]
+    assert page_wrappers.folded(["ul", *record * 3, "/ul"]) == ["ul", ["+", record], "/ul"]
+    pair = ["dt", "#dt", "/dt", "dd", "#dd", "/dd"]
+    assert page_wrappers.folded(["dl", *pair * 4, "/dl"]) == ["dl", ["+", pair], "/dl"]
+    more = ["dd", "p", "#p", "/p", "p", "#p", "/p", "/dd"]
+    assert page_wrappers.folded(["dl", "dd", "p", "#p", "/p", "/dd", *more, "/dl"]) == ["dl", ["+", ["dd", ["+", ["p", "#p", "/p"]], "/dd"]], "/dl"]
