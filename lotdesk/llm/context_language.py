@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_CHARACTER = re.compile(r"[^\W\d_]")  # letters, and numbers such as fractions
 _STEP = 1 << 20
 
 
@@ -29,14 +29,22 @@ def _bytes(text: str) -> np.ndarray:
 
 
 def code_lengths(counts: np.ndarray) -> np.ndarray:
-    """Bits for each byte after each two-byte context, from counts[first, second, byte]."""
-    size = len(counts)
-    longer = np.full(size, 1 / 256)
+    """Bits for each byte after each two-byte context, from counts[first, second, byte].
+
+    A byte unseen in a context costs an escape and its bits in the shorter context,
+    from which the bytes seen in the longer one are excluded. So the probabilities
+    of all bytes after a context sum to one.
+    """
+    chances = np.full(len(counts), 1 / len(counts))
     for level in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        total, kinds = level.sum(axis=-1, keepdims=True), (level > 0).sum(axis=-1, keepdims=True)
+        seen = level > 0
+        total, kinds = level.sum(axis=-1, keepdims=True), seen.sum(axis=-1, keepdims=True)
+        left = np.where(seen, 0.0, chances).sum(axis=-1, keepdims=True)
+        # Where every byte was seen there is nothing to escape to.
+        kinds = np.where(seen.all(axis=-1, keepdims=True), 0, kinds)
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1.0)
-        longer = np.where(level > 0, level / np.maximum(total + kinds, 1), escape * longer)
-    return -np.log2(longer)
+        chances = np.where(seen, level / np.maximum(total + kinds, 1), escape * chances / np.maximum(left, 1e-300))
+    return -np.log2(chances)
 
 
 @dataclass(frozen=True)
@@ -59,7 +67,7 @@ class LanguageModel:
 
     def predict(self, text: str) -> tuple[str, float]:
         """Language and its share of belief; ``und`` and 0 for a text without letters."""
-        if not _LETTER.search(text):
+        if not any(found[0].isalpha() for found in _WORD_CHARACTER.finditer(text)):
             return "und", 0.0
         total = self.measure(text)
         best = int(total.argmin())

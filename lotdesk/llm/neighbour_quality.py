@@ -124,10 +124,10 @@ def score_quality(documents: DataFrame, model: NeighbourModel | None, column: st
     """Add ``column`` (0 to 1, higher: label 1 likelier) to all columns of ``documents``.
 
     Whole texts are read. Null, empty and blank texts score 0; without a model
-    every score is null.
+    every score is 0.5.
     """
     if model is None:
-        return documents.withColumn(column, F.lit(None).cast("double"))
+        return documents.withColumn(column, F.lit(0.5))
     sent = documents.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -85,6 +85,7 @@ def with_domain(hosts: DataFrame) -> DataFrame:
 
     The longest rule of the Public Suffix List decides, an exception before all
     others; without a rule the suffix is the last label. The domain has one more.
+    An IP address is its own domain and suffix.
     """
     rules = suffix_rules()
     most = max(rule.count(".") + 1 for rule in rules)
@@ -103,7 +104,7 @@ def with_domain(hosts: DataFrame) -> DataFrame:
         hosts.withColumn("name", F.regexp_replace("host", r":\d*$", ""))
         .select("*", F.explode(F.array(*tails)).alias("tail")).join(known, F.col("tail") == F.col("rule"), "left")
         .groupBy("host").agg(*(F.first(c).alias(c) for c in columns), F.first("name").alias("name"), F.max(F.when(F.col("rule").isNotNull(), F.struct(excepted.alias("excepted"), size.alias("size")))).alias("best"))
-        .withColumn("size", F.coalesce("best.size", F.lit(1)))
+        .withColumn("size", F.when(F.col("name").rlike(r"^(\d+(\.\d+){3}|\[.*\])$"), F.lit(4)).otherwise(F.coalesce("best.size", F.lit(1))))
         .select(*hosts.columns, F.expr("substring_index(name, '.', -1 - size)").alias("domain"), F.expr("substring_index(name, '.', -size)").alias("suffix"))
     )
 

@@ -89,6 +89,7 @@ def test_registered_domains_below_long_suffixes(spark):
         "a.shop.co.uk": ("shop.co.uk", "co.uk"), "shop.com.au:8080": ("shop.com.au", "com.au"), "x.y.example.com": ("example.com", "com"),
         "a.me.github.io": ("me.github.io", "github.io"), "co.uk": ("co.uk", "co.uk"), "localhost": ("localhost", "localhost"), "": ("", ""),
         "a.b.any.ck": ("b.any.ck", "any.ck"), "a.www.ck": ("www.ck", "ck"), "a.city.kawasaki.jp": ("city.kawasaki.jp", "kawasaki.jp"),
+        "10.1.2.3": ("10.1.2.3", "10.1.2.3"), "99.8.2.3:80": ("99.8.2.3", "99.8.2.3"), "[2001:db8::1]": ("[2001:db8::1]", "[2001:db8::1]"),
     }
     found = url_reputation.with_domain(spark.createDataFrame([(h,) for h in hosts], "host string")).collect()
     assert {r["host"]: (r["domain"], r["suffix"]) for r in found} == hosts
@@ -138,7 +139,7 @@ def test_quality_neighbours(spark):
     assert all((scored[i] >= 0.7) == (i < 60) for i in range(1, 120, 2))
     assert scored[200] == 0.0 and 0 <= scored[201] <= 1
     assert neighbour_quality.fit(df.where("label is null")) is None
-    assert neighbour_quality.score_quality(df, None).where("score is null").count() == len(rows)
+    assert neighbour_quality.score_quality(df, None).where("score = 0.5").count() == len(rows)
 
 
 def test_quality_tells_texts_of_one_style_apart_by_their_words(spark):
@@ -153,7 +154,7 @@ def test_quality_tells_texts_of_one_style_apart_by_their_words(spark):
 def test_language_by_code_length(spark):
     sets = {"aa": ["thandou", "wher", "sting"], "bb": ["über", "schlich", "keit"]}
     rows = [(i, t, lang) for k, (lang, words) in enumerate(sets.items()) for i, t in enumerate(_texts(k, words, 40), 100 * k)]
-    rows += [(300, None, "aa"), (301, "123 !!", "aa"), (302, "wher " * 300_000, None)]
+    rows += [(300, None, "aa"), (301, "123 !! \u00bd\u00b2\u2460", "aa"), (302, "wher " * 300_000, None)]
     df = spark.createDataFrame(rows, "key long, text string, lang string")
     model = context_language.fit(df.where("key % 2 = 0"))
     found = {r["key"]: r for r in context_language.identify_languages(df, model).collect()}
@@ -166,8 +167,9 @@ def test_code_lengths_are_those_of_probabilities():
     import numpy as np
 
     counts = np.random.default_rng(1).poisson(0.3, (6, 6, 6)).astype(float)
-    assert (np.exp2(-context_language.code_lengths(counts)).sum(axis=-1) <= 2 + 1e-9).all()
-    assert (context_language.code_lengths(counts) > 0).all()
+    for some in (counts, counts + 1, counts * 0):
+        bits = context_language.code_lengths(some)
+        assert np.allclose(np.exp2(-bits).sum(axis=-1), 1) and (bits > 0).all()
 
 
 @pytest.mark.parametrize("text", ["", "   ", "<", "<p", "<a title=\"x", "</p></p>", "<script>never closed", "a<!--"])
