@@ -17,8 +17,10 @@ from lotdesk.session import new_work_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose labelled neighbours vote for quality; without any labels all stay."""
     model = jobs.quality_model(docs, jobs.table(spark, sf_dir, "labels"))
+    if model is None:
+        return docs
     scored = neighbour_quality.score_quality(docs, model, "neighbour_quality_score")
-    return scored.where(F.coalesce("neighbour_quality_score", F.lit(1.0)) >= jobs.QUALITY_PASS).select(*docs.columns)
+    return scored.where(F.col("neighbour_quality_score") >= jobs.QUALITY_PASS).select(*docs.columns)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
