@@ -17,7 +17,7 @@ found in any share of all documents stays a short list.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,22 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotdesk.llm.shared import stored
-from lotdesk.llm.word_codes import WordCoder, text_slices, window_codes
+from lotdesk.llm.word_codes import WordCoder, mixed, text_slices, window_codes
 
 _LISTS = "part int, ids binary, counts binary, places binary, codes binary"
 _CELL = 16  # words; hits are reported by the stretch of this many words in which they start
 _PART_BYTES = 16 << 20  # text whose windows one task compares
 
 
+def planes(values: np.ndarray) -> bytes:
+    """Numbers with the lowest bytes of all first, then the next ones: the high bytes of small numbers compress to nothing."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    parts = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(parts.T).view(kind).reshape(-1)
+
+
 def pack(places: np.ndarray) -> bytes:
-    """Ascending numbers as gaps, least significant bytes first for all, which compress well."""
-    gaps = np.diff(places, prepend=0).astype(np.uint32)
-    return gaps.view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers below 2^32, best ascending, as the gaps between them."""
+    return planes(np.diff(places, prepend=0).astype(np.uint32))
 
 
 def unpack(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(4, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint32).reshape(-1), dtype=np.uint32).astype(np.int64)
+    return np.cumsum(from_planes(data, np.uint32), dtype=np.uint32).astype(np.int64)
 
 
 def _lists(part: np.ndarray, keys: np.ndarray, row: np.ndarray, place: np.ndarray, codes: np.ndarray | None) -> Iterator[tuple]:
@@ -51,11 +59,16 @@ def _lists(part: np.ndarray, keys: np.ndarray, row: np.ndarray, place: np.ndarra
         chosen = order[a:b]
         fresh = np.flatnonzero(np.diff(row[chosen], prepend=-1))
         yield (
-            int(part[chosen[0]]), keys[row[chosen[fresh]]].tobytes(), np.diff(fresh, append=b - a).astype(np.uint32).tobytes(),
+            int(part[chosen[0]]), planes(keys[row[chosen[fresh]]].T.reshape(-1)), planes(np.diff(fresh, append=b - a).astype(np.uint32)),
             pack(place[chosen]), None if codes is None else codes[chosen].tobytes(),
         )
 
 
+def _as_batch(lists: list[tuple]) -> pa.RecordBatch:
+    columns = list(zip(*lists)) or [()] * 5
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(columns)], names=["part", "ids", "counts", "places", "codes"])
+
+
 def _groups(codes: np.ndarray, ids: np.ndarray, first: np.ndarray, exact: bool = True) -> tuple[np.ndarray, ...]:
     """Windows ordered by code, those with ``first`` leading; start of each group, its lowest and highest document.
 
@@ -100,8 +113,8 @@ def _post_windows(documents: DataFrame, keys: list[str], parts: int, width: int,
                 place = np.arange(len(words)) - first[row]
                 wanted = (place + width <= sizes[row]) & (sizes[row] >= shortest)
                 if not anchors:
-                    cells = part.column("cells")
-                    starts = (np.repeat(first[:-1], np.diff(cells.offsets)) + cells.flatten().to_numpy() * _CELL)[:, None]
+                    cells = [np.frombuffer(c, np.int32) for c in part.column("cells").to_pylist()]
+                    starts = (np.repeat(first[:-1], [len(c) for c in cells]) + np.concatenate(cells) * _CELL)[:, None]
                     near = np.zeros(len(words) + 1, bool)
                     near[np.clip(starts + np.arange(-shortest // 2, _CELL), 0, len(words))] = True
                     wanted &= near[:-1]
@@ -124,9 +137,7 @@ def _post_windows(documents: DataFrame, keys: list[str], parts: int, width: int,
                 sent = codes.astype(np.uint32) if anchors else codes
                 found = [*_lists(to[travels], ids, row[travels], place[travels], sent[travels])]
                 found += _lists(row[settled] % parts, ids, row[settled], place[settled], None)
-                yield pa.RecordBatch.from_pylist([dict(zip(("part", "ids", "counts", "places", "codes"), f)) for f in found], pa.schema(
-                    [("part", pa.int32()), *((c, pa.binary()) for c in ("ids", "counts", "places", "codes"))]
-                ))
+                yield _as_batch(found)
 
     columns = [*keys, "text"] + ([] if anchors else ["cells"])
     return documents.select(*columns).mapInArrow(post, _LISTS).repartitionById(parts, "part")
@@ -138,15 +149,38 @@ def _read_lists(batches: Iterator[pa.RecordBatch], keys: int, code: type) -> tup
     total = 0
     for batch in batches:
         for row in batch.to_pylist():
-            ids.append(np.frombuffer(row["ids"], np.int64).reshape(-1, keys))
-            owner = np.repeat(np.arange(len(ids[-1])) + total, np.frombuffer(row["counts"], np.uint32))
+            ids.append(from_planes(row["ids"], np.int64).reshape(keys, -1).T)
+            owner = np.repeat(np.arange(len(ids[-1])) + total, from_planes(row["counts"], np.uint32))
             total += len(ids[-1])
             lists[row["codes"] is None].append((owner, unpack(row["places"]), np.frombuffer(row["codes"] or b"", code)))
     joined = lambda found, i: np.concatenate([f[i] for f in found]) if found else np.empty(0, code if i == 2 else np.int64)
     return np.concatenate(ids), *(joined(lists[False], i) for i in range(3)), *(joined(lists[True], i) for i in range(2))
 
 
-def _hit_cells(anchors: DataFrame, width: int) -> DataFrame:
+def _by_document(found: DataFrame, keys: list[str], parts: int, column: str, write: Callable[[np.ndarray], bytes]) -> DataFrame:
+    """Bring together what all parts found in each document: its keys, and as ``column`` what ``write`` makes of the places."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, _, _, _, owner, place = _read_lists(batches, len(keys), np.uint64)
+        if len(owner):
+            documents, number = np.unique(ids, axis=0, return_inverse=True)
+            owner = number.reshape(-1)[owner]
+            order = np.lexsort((place, owner))
+            owner, place = owner[order], place[order]
+            edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-2))
+            written = [write(place[a:b]) for a, b in zip(edges, edges[1:])]
+            columns = [pa.array(documents[owner[edges[:-1]], i]) for i in range(len(keys))]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(written, pa.binary())], names=[*keys, column])
+
+    return found.repartitionById(parts, "part").mapInArrow(join, ", ".join(f"{k} long" for k in keys) + f", {column} binary")
+
+
+def _found(ids: np.ndarray, owner: np.ndarray, place: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Places found by one part, in one list for each part of the documents."""
+    bucket = (mixed(np.ascontiguousarray(ids[:, 0]).view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    return _as_batch([*_lists(bucket[owner], ids, owner, place, None)])
+
+
+def _hit_cells(anchors: DataFrame, width: int, parts: int) -> DataFrame:
     """Stretches of each document (doc_id, cells) in which a window hits a block of another document, or a block is hit."""
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, owner, place, codes, settled_owner, settled_place = _read_lists(batches, 1, np.uint32)
@@ -156,12 +190,12 @@ def _hit_cells(anchors: DataFrame, width: int) -> DataFrame:
             hit = _spread((low != high) & block[order[starts]], starts, order)
             owner, place = owner[hit], place[hit]
         cells = np.unique(np.r_[owner, settled_owner] << 32 | np.r_[place, settled_place] // _CELL)
-        yield pa.RecordBatch.from_arrays([pa.array(ids[cells >> 32, 0]), pa.array((cells & 0xFFFFFFFF).astype(np.int32))], names=["doc_id", "cell"])
+        yield _found(ids, cells >> 32, cells & 0xFFFFFFFF, parts)
 
-    return anchors.mapInArrow(probe, "doc_id long, cell int").groupBy("doc_id").agg(F.collect_set("cell").alias("cells"))
+    return _by_document(anchors.mapInArrow(probe, _LISTS), ["doc_id"], parts, "cells", lambda cells: np.unique(cells).astype(np.int32).tobytes())
 
 
-def _repeats(windows: DataFrame, width: int) -> DataFrame:
+def _repeats(windows: DataFrame, width: int, parts: int) -> DataFrame:
     """Maximal stretches of each document (doc_id, print, limits) covered by windows that a lower document has as well."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, owner, place, codes, settled_owner, settled_place = _read_lists(batches, 2, np.uint64)
@@ -171,25 +205,13 @@ def _repeats(windows: DataFrame, width: int) -> DataFrame:
             owner, place = owner[later], place[later]
         owner, place = np.r_[owner, settled_owner], np.r_[place, settled_place]
         order = np.lexsort((place, owner))
-        owner, place = owner[order], place[order]
-        edges = np.flatnonzero(np.diff(owner, prepend=-1, append=-2))
-        documents = ids[owner[edges[:-1]]] if len(owner) else ids[:0]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(documents[:, 0]), pa.array(documents[:, 1]), pa.array([pack(place[a:b]) for a, b in zip(edges, edges[1:])], pa.binary())],
-            names=["doc_id", "print", "places"],
-        )
+        yield _found(ids, owner[order], place[order], parts)
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            limits = []
-            for lists in batch.column("places").to_pylist():
-                place = np.unique(np.concatenate([unpack(p) for p in lists]))
-                cuts = np.flatnonzero(np.diff(place) > width)
-                limits.append(np.stack([place[np.r_[0, cuts + 1]], place[np.r_[cuts, -1]] + width], axis=1).astype(np.int32).tobytes())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("print"), pa.array(limits, pa.binary())], names=["doc_id", "print", "limits"])
+    def limits(place: np.ndarray) -> bytes:
+        cuts = np.flatnonzero(np.diff(place) > width)
+        return np.stack([place[np.r_[0, cuts + 1]], place[np.r_[cuts, -1]] + width], axis=1).astype(np.int32).tobytes()
 
-    found = windows.mapInArrow(compare, "doc_id long, print long, places binary")
-    return found.groupBy("doc_id", "print").agg(F.collect_list("places").alias("places")).mapInArrow(join, "doc_id long, print long, limits binary")
+    return _by_document(windows.mapInArrow(compare, _LISTS), ["doc_id", "print"], parts, "limits", limits)
 
 
 def _small_side(table: DataFrame, size: str, limit: int) -> DataFrame:
@@ -216,9 +238,9 @@ def remove_repeats(documents: DataFrame, words: int = 13, broadcast_bytes: int =
     known = given.where("doc_id is not null")
     parts = math.ceil((known.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / _PART_BYTES)
     anchors = _post_windows(known, ["doc_id"], parts, width, words, anchors=True)
-    cells = _small_side(stored(_hit_cells(anchors, width), "hit_cells"), "4 * size(cells)", broadcast_bytes)
+    cells = _small_side(stored(_hit_cells(anchors, width, parts), "hit_cells"), "octet_length(cells)", broadcast_bytes)
     windows = _post_windows(known.join(cells, "doc_id"), ["doc_id", "print"], parts, words, words, anchors=False)
-    repeats = _small_side(stored(_repeats(windows, words), "repeats"), "octet_length(limits)", broadcast_bytes)
+    repeats = _small_side(stored(_repeats(windows, words, parts), "repeats"), "octet_length(limits)", broadcast_bytes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
