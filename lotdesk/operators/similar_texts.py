@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotdesk.operators.linked_groups import linked_groups
+
 # Keeps rounding from shortening a prefix or raising a bound.
 _SLACK = 1e-9
 
@@ -31,16 +33,13 @@ def _triples(texts: DataFrame) -> DataFrame:
     )
 
 
-def similar_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """All pairs of ``texts`` (id, text) with similarity ``threshold`` or more: ``first_id, second_id, similarity``.
+def _classes(members: DataFrame) -> DataFrame:
+    """One row per distinct text: ``digest``, its least id ``rep`` and its triples."""
+    return members.groupBy("digest").agg(F.min("id").alias("rep"), F.min_by("grams", "id").alias("grams"))
 
-    Similarity is the number of word triples in both texts divided by those in at
-    least one. Words are runs of non-blank characters, case ignored. Null texts and
-    those of fewer than three words match nothing. ``first_id`` precedes
-    ``second_id``. Texts with equal words are compared with others once.
-    """
-    members = _triples(texts)
-    classes = members.groupBy("digest").agg(F.min("id").alias("rep"), F.min_by("grams", "id").alias("grams"))
+
+def _similar_classes(classes: DataFrame, threshold: float) -> DataFrame:
+    """All pairs of distinct texts with similarity ``threshold`` or more: ``rep_a, rep_b, similarity``."""
     sized = classes.select("rep", "grams", F.size("grams").alias("n"))
     held = sized.select("rep", "n", F.explode("grams").alias("gram"))
     # A triple of one text alone joins nothing, but takes its place in the order.
@@ -59,10 +58,23 @@ def similar_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
     candidates = a.join(b, "gram").where(enough).select("rep_a", "rep_b").distinct()
     sets = lambda side: sized.select(F.col("rep").alias(f"rep_{side}"), F.col("grams").alias(f"grams_{side}"))
     shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    compared = candidates.join(sets("a"), "rep_a").join(sets("b"), "rep_b").select(
+    return candidates.join(sets("a"), "rep_a").join(sets("b"), "rep_b").select(
         "rep_a", "rep_b", (shared / (F.size("grams_a") + F.size("grams_b") - shared)).alias("similarity")
     ).where(F.col("similarity") >= threshold)
 
+
+def similar_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """All pairs of ``texts`` (id, text) with similarity ``threshold`` or more: ``first_id, second_id, similarity``.
+
+    Similarity is the number of word triples in both texts divided by those in at
+    least one. Words are runs of non-blank characters, case ignored. Null texts and
+    those of fewer than three words match nothing. ``first_id`` precedes
+    ``second_id``. Texts with equal words are compared with others once.
+    """
+    members = _triples(texts)
+    classes = _classes(members)
+    compared = _similar_classes(classes, threshold)
+
     # Every text of one class pairs with every one of the other, and with the others of its own.
     equal = classes.select(F.col("rep").alias("rep_a"), F.col("rep").alias("rep_b"), F.lit(1.0).alias("similarity"))
     of = members.join(classes.select("digest", "rep"), "digest")
@@ -71,3 +83,17 @@ def similar_pairs(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
         compared.union(equal).join(side("a"), "rep_a").join(side("b"), "rep_b").where("rep_a != rep_b or id_a < id_b")
         .select(F.least("id_a", "id_b").alias("first_id"), F.greatest("id_a", "id_b").alias("second_id"), "similarity")
     )
+
+
+def similar_groups(texts: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Texts that are similar directly or through others: ``id, group``, the group named by its least id.
+
+    Similarity is that of ``similar_pairs``. Texts that no other is similar to are
+    left out. Only distinct texts are compared, so copies of one text never pair.
+    """
+    members = _triples(texts)
+    classes = _classes(members)
+    linked = linked_groups(_similar_classes(classes, threshold).select(F.col("rep_a").alias("a"), F.col("rep_b").alias("b")))
+    copies = members.groupBy("digest").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+    named = copies.join(linked, F.col("rep") == F.col("id"), "left").where("copies > 1 or group is not null")
+    return members.select("id", "digest").join(named.select("digest", F.coalesce("group", "rep").alias("group")), "digest").select("id", "group")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotdesk.feeds import BANK_E, DEFAULT_AS_OF, FEEDS
+from lotdesk.functions.amounts import parse_amount
 from lotdesk.functions.names import snapshot_date_of
 from lotdesk.operators import history, quality, similar_texts, timeline
 from lotdesk.operators.conform import rows_of_days
@@ -87,6 +89,35 @@ def readvertised_properties(descriptions: DataFrame, threshold: float = 0.8) ->
     return pairs.withColumnsRenamed({"first_id": "auction_a", "second_id": "auction_b"})
 
 
+def property_auctions(bank_e_rows: DataFrame) -> DataFrame:
+    """Each bank_e auction with its newest description and price: ``id, text, price, first_shown``.
+
+    The price is the greatest readable one of the newest snapshot, null if none is.
+    Rows without an auction id or a description are left out.
+    """
+    rows = bank_e_rows.where("auction_id != '' and asset_on_auction is not null").select(
+        F.col("auction_id").alias("id"), snapshot_date_of("file_path").alias("day"), parse_amount("reserve_price").alias("price")
+    )
+    # The newest day comes first in this order, and on it the greatest price; null prices sort below all others.
+    prices = rows.groupBy("id").agg(F.max(F.struct("day", "price")).alias("newest"), F.min("day").alias("first_shown"))
+    return property_descriptions(bank_e_rows).join(prices, "id").select("id", "text", F.col("newest.price").cast("double").alias("price"), "first_shown")
+
+
+def property_price_rounds(auctions: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Properties advertised in two or more auctions, with their first and last reserve price.
+
+    ``auctions`` is the table of ``property_auctions``. Auctions with nearly equal
+    descriptions advertise one property, and so do those linked through others.
+    One property's auctions are gathered in one row, in the order of their first day.
+    """
+    grouped = similar_texts.similar_groups(auctions.select("id", "text"), threshold).join(auctions.drop("text"), "id")
+    rounds = grouped.groupBy("group").agg(F.array_sort(F.collect_list(F.struct("first_shown", "id", "price"))).alias("rounds"))
+    return rounds.select(
+        F.col("group").alias("property_id"), F.col("rounds.id").alias("auctions"), F.size("rounds").cast("long").alias("rounds"),
+        F.element_at("rounds", 1)["price"].alias("first_price"), F.element_at("rounds", -1)["price"].alias("last_price"),
+    )
+
+
 def count_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records per landed file and per feed snapshot day."""
     return quality.count_records(tables.all_feed_rows(spark, data_dir))

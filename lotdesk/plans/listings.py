@@ -13,8 +13,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotdesk.feeds import ALBION, BANK_E, DEFAULT_AS_OF, IBBI, WEB3, Feed
-from lotdesk.operators import alerts, browse, conform, snapshots, summaries
+from lotdesk.feeds import ALBION, BANK_E, DEFAULT_AS_OF, FEEDS, IBBI, WEB3, Feed
+from lotdesk.functions.names import snapshot_date_of
+from lotdesk.operators import alerts, browse, conform, new_alerts, price_comparison, snapshots, summaries, timeline
 from lotdesk.operators.ordering import number_rows
 from lotdesk.plans import outputs
 from lotdesk.session import new_work_dir
@@ -179,6 +180,24 @@ def alerts_from_stored_table(
     return sinks.store(outbox.select("subscription_id", F.lit(table_date).alias("table_date"), *outbox.columns[1:]), f"{root}/outbox")
 
 
+def alert_only_new_auctions(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2025, 5, 1), last: dt.date = DEFAULT_AS_OF, out_root: str | None = None
+) -> DataFrame:
+    """The alerts of every day from ``first`` to ``last`` if each names an auction only when it first comes due.
+
+    One row per sendable subscription and day with a new listing. An auction counts
+    as new again when its deadline moves, not when it merely returns. Writes one
+    attachment of new listings per day and threshold below ``out_root``.
+    """
+    root = out_root or new_work_dir(spark, "new_alerts")
+    newest = timeline.newest_snapshots(tables.landed_files(spark, data_dir), first, last)
+    daily = timeline.daily_tables(tables.all_feed_rows(spark, data_dir), newest)
+    showings = sinks.store(new_alerts.due_showings(daily), f"{root}/showings")
+    subs = alerts.alertable_subscriptions(tables.subscriptions(spark, data_dir))
+    sinks.write_attachments(new_alerts.new_listings(showings, subs), f"{root}/attachments", ("alert_date", "threshold"))
+    return new_alerts.new_counts(showings, subs)
+
+
 def alerts_per_subscription(
     spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_root: str | None = None
 ) -> DataFrame:
@@ -227,6 +246,16 @@ def category_summary(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAUL
     return summaries.category_summary(combined(spark, data_dir, as_of))
 
 
+def compare_reserve_prices(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Open offers beside all offers of the same category in the same place, of any source and day up to ``as_of``."""
+    rows = tables.all_feed_rows(spark, data_dir)
+    ever = conform.union_sources([
+        conform.conform(f, rows[f.name].where(snapshot_date_of("file_path") <= F.lit(as_of)), as_of) for f in FEEDS
+    ])
+    shown = combined(spark, data_dir, as_of).where("days_until_submission >= 0")
+    return price_comparison.compare_prices(price_comparison.priced_offers(shown), price_comparison.priced_offers(ever))
+
+
 def approx_reserve_quantiles(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Approximate reserve-price quartiles per source."""
     return summaries.reserve_quantiles(combined(spark, data_dir, as_of))

@@ -159,13 +159,11 @@ def open_newest_combined(spark: SparkSession, folder: str) -> DataFrame:
     return read_display_csv(spark, path).select(F.lit(day).alias("combined_date"), *LISTING_COLUMNS)
 
 
-def write_attachments(rows: DataFrame, root: str) -> None:
-    """One display-form CSV attachment per subscription (``subscription_id=<id>/``), by ascending days."""
+def write_attachments(rows: DataFrame, root: str, by: tuple[str, ...] = ("subscription_id",)) -> None:
+    """One display-form CSV attachment for each value of ``by`` (``subscription_id=<id>/``), by ascending days."""
     # Range partitioning (ties broken by id) spreads one busy subscription over
     # several files that are ordered among themselves.
-    keys = ("subscription_id", "days_until_submission", "auction_id")
+    keys = (*by, "days_until_submission", "auction_id")
     ordered = rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
-    shown = to_display(ordered).select(
-        "subscription_id", *[F.col(c).alias(n) for c, n in zip(LISTING_COLUMNS, DISPLAY_NAMES)]
-    )
-    shown.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy("subscription_id").csv(root)
+    shown = to_display(ordered).select(*by, *[F.col(c).alias(n) for c, n in zip(LISTING_COLUMNS, DISPLAY_NAMES)])
+    shown.write.mode("errorifexists").options(**CSV_OPTIONS).partitionBy(*by).csv(root)
