@@ -29,6 +29,13 @@ def newest_snapshots(landed: DataFrame, first: dt.date, last: dt.date) -> DataFr
     )
 
 
+def dated_listings(frames: list[DataFrame]) -> DataFrame:
+    """Conformed listings of several feeds with ``combined_date``, from which their days left are counted."""
+    return union_sources(frames).select(
+        "combined_date", *CONFORMED, F.datediff("deadline", "combined_date").alias("days_until_submission")
+    )
+
+
 def daily_tables(rows_by_feed: dict[str, DataFrame], newest: DataFrame) -> DataFrame:
     """The combined listings of every day in ``newest``, with ``combined_date``.
 
@@ -42,9 +49,7 @@ def daily_tables(rows_by_feed: dict[str, DataFrame], newest: DataFrame) -> DataF
         days = loaded.where(F.col("feed") == feed.name).select("combined_date", "snapshot_date")
         rows = conform(feed, rows_by_feed[feed.name], dt.date.min, carry=("file_path",))
         frames.append(rows.withColumn("snapshot_date", snapshot_date_of("file_path")).join(F.broadcast(days), "snapshot_date"))
-    return union_sources(frames).select(
-        "combined_date", *CONFORMED, F.datediff("deadline", "combined_date").alias("days_until_submission")
-    )
+    return dated_listings(frames)
 
 
 def listing_versions(rows_by_feed: dict[str, DataFrame], as_of: dt.date) -> DataFrame:

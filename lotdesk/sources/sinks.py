@@ -42,10 +42,12 @@ def write_raw_snapshots(snapshots: DataFrame, root: str, run_id: str | None = No
 
     A rerun, or a file relanded for one folder and day, adds a newer run holding
     just those rows; ``read_raw_snapshots`` keeps the newest run of every
-    (feed, day, folder), so the other folders of that day stay as they were.
+    (feed, day, folder), so the other folders of that day stay as they were. Rows
+    that carry a ``run`` of their own keep it.
     """
     run_id = run_id or new_run_id()
-    out = snapshots.withColumns({"folder": folder_of("file_path"), RUN_COLUMN: F.lit(run_id)})
+    run = F.col(RUN_COLUMN) if RUN_COLUMN in snapshots.columns else F.lit(run_id)
+    out = snapshots.withColumns({"folder": folder_of("file_path"), RUN_COLUMN: run})
     # Range partitioning on the layout columns plus a row hash keeps each small
     # (feed, day, folder) in one writer task and splits a hot one over several
     # tasks; the split is deterministic, so a retry repeats it.
@@ -54,12 +56,15 @@ def write_raw_snapshots(snapshots: DataFrame, root: str, run_id: str | None = No
     return run_id
 
 
+def read_raw_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The stored snapshots of every run."""
+    schema = "file_path string, record string, feed string, snapshot_date date, folder string, run string"
+    return spark.read.schema(schema).parquet(root)
+
+
 def read_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """The stored snapshots, newest run of each (feed, day, folder)."""
-    stored = spark.read.schema(
-        "file_path string, record string, feed string, snapshot_date date, folder string, run string"
-    ).parquet(root)
-    return newest_runs(stored, ["feed", "snapshot_date", "folder"]).select("feed", "snapshot_date", "file_path", "record")
+    return newest_runs(read_raw_runs(spark, root), ["feed", "snapshot_date", "folder"]).select("feed", "snapshot_date", "file_path", "record")
 
 
 def write_combined(listings: DataFrame, root: str, as_of: dt.date, run_id: str | None = None) -> str:
