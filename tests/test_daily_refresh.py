@@ -77,4 +77,5 @@ def test_outbox_and_attachments_hold_the_due_listings(spark, sf001, scratch):
         due = combined.where(F.col("days_until_submission").between(0, row.threshold)).count()
         attached = spark.read.options(**sinks.CSV_OPTIONS, multiLine="true").csv(f"{run}/attachments/subscription_id={row.subscription_id}")
         assert attached.count() == due == row.due_count
+        assert all(name.endswith(".gz") for name in os.listdir(f"{run}/attachments/subscription_id={row.subscription_id}") if name.startswith("part-"))
     assert sinks.read_display_csv(spark, f"{run}/upcoming_auctions.csv").count() == combined.where("days_until_submission between 0 and 7").count()
