@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ def runs_of(spark, root):
 def test_a_second_run_takes_only_what_is_new(spark, landed, scratch, monkeypatch):
     first = outputs.daily_refresh(spark, landed, AS_OF, scratch).collect()
     assert len(runs_of(spark, scratch)) == 1
+    assert all(p.name.endswith(".zstd.parquet") for p in Path(f"{scratch}/raw").rglob("part-*"))
     raw = sinks.read_raw_snapshots(spark, f"{scratch}/raw")
     count = raw.count()
     eligible = outputs.land_feed_snapshots(spark, landed).where(F.col("snapshot_date") <= F.lit(AS_OF))
